@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -19,14 +20,37 @@ _SQL_SETTINGS = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime SQL settings the jobs depend on and return the session."""
+    """Apply the runtime SQL settings the jobs depend on and ship the package to workers."""
     for key, value in _SQL_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark application).
+
+    Python functions that run in tasks are pickled by reference to their
+    module, so workers must be able to import ``eventweave``. The package is
+    zipped into the shared checkpoint folder and added with ``addPyFile``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_root(spark), f"pyfiles-{uuid.uuid4().hex[:12]}")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "eventweave"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="eventweave")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
