@@ -37,7 +37,7 @@ def app_log_validate_json(spark: SparkSession, root: str) -> DataFrame:
 
 APP_LOG_VALIDATE_JSON_SQL = """
 SELECT line FROM app_log
-WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT'
+WHERE json_valid(line) AND regexp_matches(line, '^\\s*\\{')
   AND regexp_replace(line, '\\s+$', '') LIKE '%}'
 """
 
@@ -64,7 +64,7 @@ def app_log_land_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 APP_LOG_LAND_BY_DAY_SQL = """
 WITH v AS (SELECT line, json_extract_string(line, '$.ts') AS t FROM app_log
-           WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT'
+           WHERE json_valid(line) AND regexp_matches(line, '^\\s*\\{')
              AND regexp_replace(line, '\\s+$', '') LIKE '%}')
 SELECT CAST(make_timestamp((t::BIGINT // 1000 + 28800) * 1000000) AS DATE) AS dt, line
 FROM v WHERE regexp_full_match(t, '[0-9]+')
@@ -98,7 +98,7 @@ def app_log_decode(spark: SparkSession, root: str) -> DataFrame:
 
 APP_LOG_DECODE_SQL = """
 WITH v AS (SELECT line FROM app_log
-           WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT'
+           WHERE json_valid(line) AND regexp_matches(line, '^\\s*\\{')
              AND regexp_replace(line, '\\s+$', '') LIKE '%}')
 SELECT json_extract_string(line, '$.common.mid') AS mid, json_extract_string(line, '$.common.uid') AS uid,
        json_extract_string(line, '$.common.ch') AS channel, json_extract_string(line, '$.page.page_id') AS page_id,
