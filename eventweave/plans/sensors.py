@@ -617,6 +617,189 @@ def sensor_sql_filter_to_json(spark, root):
     return sql_filter_to_json(spark, _readings(spark, root))
 
 
+# --------------------------------------------------------- control stream
+
+CONTROL_CASES = {"1": "case_1", "2": "case_2"}
+
+
+def apply_control(data: DataFrame, control: DataFrame, cases: dict[str, str] = CONTROL_CASES,
+                  default: str = "default") -> DataFrame:
+    """Label each data row by the latest control value at or before it.
+
+    ``control`` has ``ts``, ``offset`` and ``switch``; a control row applies
+    to data rows at the same ts. The as-of lookup is a running "latest
+    control row" over the union of both inputs in (ts, control first,
+    offset) order, computed with the chunked scan, so neither side is
+    collected or broadcast whatever its size. Rows before any control value,
+    or under a switch value without a case, get ``default``.
+    """
+    d = data.select("offset", "id", "ts", "vc", F.lit(1).alias("_kind"), F.lit(None).cast("struct<ts:bigint,"
+                    "offset:bigint,switch:string>").alias("_ctl"))
+    c = control.select("offset", F.lit(None).cast("string").alias("id"), "ts", F.lit(None).cast("int").alias("vc"),
+                       F.lit(0).alias("_kind"), F.struct(F.col("ts").cast("bigint").alias("ts"),
+                                                          F.col("offset").cast("bigint").alias("offset"),
+                                                          F.col("switch").cast("string").alias("switch")).alias("_ctl"))
+    both = d.unionByName(c)
+    scanned = scan.running(both, [], ["ts", "_kind", "offset"], _chunk(), {"_latest": scan.Running("max", F.col("_ctl"))})
+    labels = F.create_map(*[F.lit(x) for kv in cases.items() for x in kv])
+    switch = F.col("_latest.switch")
+    return scanned.where(F.col("_kind") == 1).select(
+        "offset", "id", "ts", "vc", switch.alias("switch"),
+        F.coalesce(F.try_element_at(labels, switch), F.lit(default)).alias("label"))
+
+
+def hub_control(readings: DataFrame, hub: str = "ws_hub") -> tuple[DataFrame, DataFrame]:
+    """Split readings into data rows and a control stream from the hub sensor.
+
+    The hub's reading selects a mode: ``switch`` is the reading modulo 3 as
+    text ("1" and "2" are cases, "0" and null fall back to the default).
+    """
+    control = readings.where(F.col("id") == hub).select(
+        "offset", "ts", F.pmod(F.col("vc"), F.lit(3)).cast("string").alias("switch"))
+    return readings.where(F.col("id") != hub), control
+
+
+def apply_control_labels(spark, root):
+    """Sensor readings labelled by the latest mode broadcast by the hub sensor."""
+    data, control = hub_control(_readings(spark, root))
+    return apply_control(data, control)
+
+
+# ------------------------------------------------------- arrival time
+
+def with_arrival_clock(df: DataFrame) -> DataFrame:
+    """Add ``arrival_ts``: the feed's clock when the row arrived, replayable from the data.
+
+    The clock is the largest event time seen up to and including the row in
+    arrival (offset) order, so it never runs backwards, as a processing-time
+    clock would not; a live stream stamps ``current_timestamp()`` instead.
+    """
+    return scan.running(df, [], ["offset"], scan.block_chunk("offset"),
+                        {"arrival_ts": scan.Running("max", F.col("ts"))})
+
+
+def arrival_tumbling(df: DataFrame, size: int = 5) -> DataFrame:
+    """Rows per sensor in tumbling windows of arrival time, labelled with the window start."""
+    out = windows.tumbling(with_arrival_clock(df), KEY, "arrival_ts", size, {"readings": ("count", F.lit(1))})
+    return out.select("id", "window_start", "readings")
+
+
+def arrival_tumbling_counts(spark, root):
+    """Counts per sensor in five-second windows of arrival time."""
+    return arrival_tumbling(_readings(spark, root))
+
+
+def arrival_sliding(df: DataFrame, size: int = 6, slide: int = 2) -> DataFrame:
+    """Rows per sensor in sliding windows of arrival time."""
+    out = windows.sliding(with_arrival_clock(df), KEY, "arrival_ts", size, slide, {"readings": ("count", F.lit(1))})
+    return out.select("id", "window_start", "window_end", "readings")
+
+
+def arrival_sliding_counts(spark, root):
+    """Counts per sensor in six-second windows sliding by two seconds of arrival time."""
+    return arrival_sliding(_readings(spark, root))
+
+
+def arrival_session_counts(df: DataFrame, gap: int = 5) -> DataFrame:
+    """Per-sensor sessions of arrival time that close after ``gap`` seconds without input."""
+    out = windows.sessions(with_arrival_clock(df), KEY, "arrival_ts", gap, {"readings": ("count", F.lit(1))})
+    return out.select("id", "session_start", "session_end", "readings")
+
+
+def arrival_sessions(spark, root):
+    """Per-sensor sessions of arrival time."""
+    return arrival_session_counts(_readings(spark, root))
+
+
+# ------------------------------------------------------- custom source
+
+SENSOR_SCHEMA = "id string, ts long, vc int, offset long"
+
+
+def custom_partitioned_source(spark, root):
+    """Sensor readings read through the user-written, partitioned ``rowgroups`` source."""
+    from eventweave.sources import custom
+
+    session.prepare(spark)
+    custom.register(spark)
+    return (spark.read.format("rowgroups").schema(SENSOR_SCHEMA)
+            .option("path", f"{root.rstrip('/')}/sensor_readings.parquet").option("rowsPerSplit", 65536).load())
+
+
+# ---------------------------------------------------- keyed user process
+
+class KeyedState:
+    """Per-key state handed to a processor: one value, one list and one map."""
+
+    def __init__(self):
+        self.value = None
+        self.items: list = []
+        self.entries: dict = {}
+
+
+class LevelTracker:
+    """Example keyed processor using value, list and map state.
+
+    Per reading it emits the previous reading (value state), the last three
+    readings including this one (list state) and how often this level has
+    been seen so far (map state). Null readings pass with unchanged state.
+    """
+
+    schema = "offset long, id string, prev_vc int, recent array<int>, level_seen long"
+
+    def process(self, key, row, state: KeyedState):
+        vc = row["vc"]
+        if vc is None or pd.isna(vc):
+            return [(row["offset"], key, None if state.value is None else int(state.value), list(state.items), 0)]
+        vc = int(vc)
+        prev = state.value
+        state.value = vc
+        state.items = (state.items + [vc])[-3:]
+        state.entries[vc] = state.entries.get(vc, 0) + 1
+        return [(row["offset"], key, prev, list(state.items), state.entries[vc])]
+
+
+def keyed_process(df: DataFrame, key: str, order, processor) -> DataFrame:
+    """Run ``processor.process(key, row, state)`` over each key's rows in ``order``.
+
+    Keys are hash-partitioned and each partition is sorted by (key, order)
+    and replayed in Arrow batches, so a key's rows stream through one task in
+    order with only its (small) state in memory; nothing is grouped into one
+    frame. This is the batch twin of the streaming form, where Spark's state
+    store keeps the same state between micro-batches.
+    """
+    order = list(order)
+    staged = df.withColumn(sequential.SEGMENT, F.struct(*[F.lit(0).alias(o) for o in order]))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        out, state, records = [], None, pdf.to_dict("records")
+        for rec in records:
+            if rec["_reset"]:
+                state = KeyedState()
+            out.extend(processor.process(rec[key], rec, state))
+        names = [f.strip().split()[0] for f in processor.schema.split(",")]
+        return pd.DataFrame(out, columns=names)
+
+    return sequential.apply_by_segment(staged, [key], order, run, processor.schema)
+
+
+def keyed_process_custom(spark, root):
+    """User code with per-sensor value, list and map state over the readings."""
+    return keyed_process(_readings(spark, root), "id", ORDER, LevelTracker())
+
+
+# ------------------------------------------------------------ text lines
+
+SENSOR_LINE_FIELDS = [("id", "string", False), ("ts", "bigint", False), ("vc", "int", True)]
+
+
+def parse_sensor_lines(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """(readings, quarantined) from ``id,ts,vc`` lines; other columns (such as offset) carry along."""
+    from eventweave.sources.files import parse_delimited
+
+    return parse_delimited(lines, col, SENSOR_LINE_FIELDS, ",")
+
+
 # ---------------------------------------------------- reference SQL (DuckDB)
 
 _W = 'WINDOW w AS (PARTITION BY id ORDER BY ts, "offset" ROWS UNBOUNDED PRECEDING)'
@@ -717,3 +900,35 @@ SENSOR_READINGS_TO_JSON_SQL = '''
 SELECT "offset", CASE WHEN vc IS NULL THEN json_object('id', id, 'ts', ts)
                       ELSE json_object('id', id, 'ts', ts, 'vc', vc) END::VARCHAR AS value FROM sensor_readings'''
 SENSOR_SQL_FILTER_TO_JSON_SQL = SENSOR_READINGS_TO_JSON_SQL + " WHERE id = 'ws_hub'"
+
+APPLY_CONTROL_LABELS_SQL = '''
+WITH u AS (SELECT "offset", id, ts, vc, 1 AS kind, NULL::VARCHAR AS sw FROM sensor_readings WHERE id <> 'ws_hub'
+           UNION ALL
+           SELECT "offset", NULL, ts, NULL, 0, (((vc % 3) + 3) % 3)::VARCHAR FROM sensor_readings WHERE id = 'ws_hub'),
+s AS (SELECT *, max(CASE WHEN kind = 0 THEN {'ts': ts, 'o': "offset", 'sw': sw} END)
+                  OVER (ORDER BY ts, kind, "offset" ROWS UNBOUNDED PRECEDING) AS latest FROM u)
+SELECT "offset", id, ts, vc, latest.sw AS switch,
+       CASE latest.sw WHEN '1' THEN 'case_1' WHEN '2' THEN 'case_2' ELSE 'default' END AS label
+FROM s WHERE kind = 1'''
+_ARRIVAL = 'WITH a AS (SELECT id, max(ts) OVER (ORDER BY "offset" ROWS UNBOUNDED PRECEDING) AS arr FROM sensor_readings)'
+ARRIVAL_TUMBLING_COUNTS_SQL = _ARRIVAL + '''
+SELECT id, make_timestamp(floor(arr / 5)::BIGINT * 5000000) AS window_start, count(*) AS readings
+FROM a GROUP BY id, floor(arr / 5)::BIGINT'''
+ARRIVAL_SLIDING_COUNTS_SQL = _ARRIVAL + ''',
+x AS (SELECT id, (floor(arr / 2)::BIGINT - k) * 2 AS ws FROM a, range(0, 3) t(k))
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 6) * 1000000) AS window_end,
+       count(*) AS readings FROM x GROUP BY id, ws'''
+ARRIVAL_SESSIONS_SQL = _ARRIVAL + ''',
+b AS (SELECT id, arr, CASE WHEN arr - lag(arr) OVER (PARTITION BY id ORDER BY arr) <= 5 THEN 0 ELSE 1 END AS new FROM a),
+c AS (SELECT *, sum(new) OVER (PARTITION BY id ORDER BY arr, new DESC ROWS UNBOUNDED PRECEDING) AS sid FROM b)
+SELECT id, make_timestamp(min(arr) * 1000000) AS session_start, make_timestamp((max(arr) + 5) * 1000000) AS session_end,
+       count(*) AS readings FROM c GROUP BY id, sid'''
+CUSTOM_PARTITIONED_SOURCE_SQL = 'SELECT id, ts, vc, "offset" FROM sensor_readings'
+KEYED_PROCESS_CUSTOM_SQL = '''
+SELECT "offset", id,
+       last_value(vc IGNORE NULLS) OVER (PARTITION BY id ORDER BY ts, "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_vc,
+       coalesce(list_slice(list(vc) FILTER (WHERE vc IS NOT NULL) OVER (PARTITION BY id ORDER BY ts, "offset"
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), -3, -1), []::INTEGER[]) AS recent,
+       CASE WHEN vc IS NULL THEN 0 ELSE count(*) OVER (PARTITION BY id, vc ORDER BY ts, "offset"
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS level_seen
+FROM sensor_readings'''
