@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
 
+from eventweave.session import ship_package
+
 
 def register_scalar(spark: SparkSession, name: str, fn: Callable[[pd.Series], pd.Series], return_type: str):
     """Register a vectorised scalar function callable from SQL as ``name``."""
+    ship_package(spark)
     vectorised = pandas_udf(fn, return_type)
     spark.udf.register(name, vectorised)
     return vectorised
@@ -40,6 +43,7 @@ class SplitParts:
 
 def register_table_function(spark: SparkSession, name: str = "split_parts", cls=SplitParts):
     """Register a table function for ``LATERAL`` use in SQL."""
+    ship_package(spark)
     spark.udtf.register(name, cls)
     return cls
 
@@ -90,6 +94,7 @@ def aggregate(df: DataFrame, keys: Sequence[str], acc: Accumulator, name: str, r
     of the row, so a hot key is spread over ``salts`` groups; stage two
     merges at most ``salts`` states per key and produces the result.
     """
+    ship_package(df.sparkSession)
     keys = list(keys)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)).alias("_salt")
     state_cols = [f.split()[0] for f in acc.state_schema.split(",")]

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweave.operators import scan
+from eventweave.session import ship_package
 
 SEGMENT = "_segment"
 
@@ -50,6 +51,7 @@ def apply_by_segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], f
     two Arrow batches is held back and handed over with the next batch. Keys
     must not be null.
     """
+    ship_package(df.sparkSession)
     order = list(order)
     seg_cols = [f"_seg_{o}" for o in order]
     flat = df.select("*", *[F.col(f"{SEGMENT}.{o}").alias(c) for o, c in zip(order, seg_cols)]).drop(SEGMENT)

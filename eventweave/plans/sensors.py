@@ -498,6 +498,7 @@ def running_top_k(df: DataFrame, k: int = 3) -> DataFrame:
             acc = sorted(acc + [int(v) for v in top], reverse=True)[:k]
         return pd.DataFrame({"id": pdf["id"].tolist(), "_c": pdf["_c"].tolist(), "_prefix": prefixes})
 
+    session.ship_package(df.sparkSession)
     prefix = per_chunk.groupBy("id").applyInPandas(fold, "id string, _c long, _prefix array<int>")
     rows = staged.join(prefix, ["id", "_c"], "left")
     rows = rows.withColumn(sequential.SEGMENT, F.struct(F.col("_c").alias("ts"), F.lit(0).alias("offset"))) \

@@ -106,4 +106,13 @@ class RowGroupSource(DataSource):
 
 def register(spark) -> None:
     """Register the ``rowgroups`` format with a session."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    from eventweave.session import ship_package
+
+    ship_package(spark)
+    # The stream planner runs in its own Python process; ship the source's code with it.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(RowGroupSource)
