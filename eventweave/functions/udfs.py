@@ -30,7 +30,7 @@ def code_point_length(s: pd.Series) -> pd.Series:
     return s.str.len().astype("Int32")
 
 
-@udtf(returnType="pos: int, part: string", useArrow=True)
+@udtf(returnType="pos: int, part: string", useArrow=False)
 class SplitParts:
     """Table function: one row per part of ``text`` split on ``sep``, empty parts included."""
 
@@ -49,21 +49,23 @@ def register_table_function(spark: SparkSession, name: str = "split_parts", cls=
 
 
 class Accumulator:
-    """A user aggregate as create / add / merge / result over pandas data.
+    """A user aggregate as partial / merge / result over pandas data.
 
-    ``partial`` turns a chunk of a group's rows into one state row (a dict);
-    ``merge`` folds state rows into one; ``result`` turns it into the value.
+    ``partial(rows, keys)`` turns the rows of one task into one state row per
+    key (a pandas frame with the key columns and ``state_schema`` columns);
+    ``merge(states, keys)`` folds state rows into one per key; ``result``
+    maps merged states to the value column.
     """
 
     state_schema: str = ""
 
-    def partial(self, rows: pd.DataFrame) -> dict:
+    def partial(self, rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
         raise NotImplementedError
 
-    def merge(self, states: pd.DataFrame) -> dict:
+    def merge(self, states: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
         raise NotImplementedError
 
-    def result(self, state: dict):
+    def result(self, merged: pd.DataFrame) -> pd.Series:
         raise NotImplementedError
 
 
@@ -75,40 +77,44 @@ class MeanAccumulator(Accumulator):
     def __init__(self, column: str):
         self.column = column
 
-    def partial(self, rows):
-        vals = rows[self.column].dropna()
-        return {"total": float(vals.sum()), "n": int(vals.count())}
+    def partial(self, rows, keys):
+        vals = rows[keys].copy()
+        vals["total"] = rows[self.column].astype("float64")
+        vals["n"] = rows[self.column].notna().astype("int64")
+        return vals.groupby(keys, dropna=False, sort=False).agg(total=("total", "sum"), n=("n", "sum")).reset_index()
 
-    def merge(self, states):
-        return {"total": float(states["total"].sum()), "n": int(states["n"].sum())}
+    def merge(self, states, keys):
+        return states.groupby(keys, dropna=False, sort=False).agg(total=("total", "sum"), n=("n", "sum")).reset_index()
 
-    def result(self, state):
-        return state["total"] / state["n"] if state["n"] else None
+    def result(self, merged):
+        return (merged["total"] / merged["n"]).where(merged["n"] > 0)
 
 
-def aggregate(df: DataFrame, keys: Sequence[str], acc: Accumulator, name: str, result_type: str,
-              salts: int = 16) -> DataFrame:
-    """Apply a user aggregate per key in two stages.
+def aggregate(df: DataFrame, keys: Sequence[str], acc: Accumulator, name: str, result_type: str) -> DataFrame:
+    """Apply a user aggregate per key with a map-side combine.
 
-    Stage one computes partial states per (key, salt), with the salt a hash
-    of the row, so a hot key is spread over ``salts`` groups; stage two
-    merges at most ``salts`` states per key and produces the result.
+    Each task folds its own rows into one partial state per key (no shuffle
+    of raw rows, so a hot key costs one state row per task); the states are
+    then hash-partitioned by key and merged, many keys per Arrow batch.
     """
     ship_package(df.sparkSession)
     keys = list(keys)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)).alias("_salt")
-    state_cols = [f.split()[0] for f in acc.state_schema.split(",")]
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields)
+    state_schema = f"{key_schema}, {acc.state_schema}"
 
-    def stage_one(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        state = acc.partial(rows)
-        return pd.DataFrame([[*key[:len(keys)], *[state[c] for c in state_cols]]],
-                            columns=[*keys, *state_cols])
+    def combine(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield acc.partial(pdf, keys)
 
-    def stage_two(key: tuple, states: pd.DataFrame) -> pd.DataFrame:
-        value = acc.result(acc.merge(states))
-        return pd.DataFrame([[*key, value]], columns=[*keys, name])
+    def finish(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        merged = acc.merge(pd.concat(frames, ignore_index=True), keys)
+        out = merged[keys].copy()
+        out[name] = acc.result(merged)
+        yield out
 
-    partial = df.select("*", salt).groupBy(*keys, "_salt").applyInPandas(
-        stage_one, f"{key_schema}, {acc.state_schema}")
-    return partial.groupBy(*keys).applyInPandas(stage_two, f"{key_schema}, {name} {result_type}")
+    partial = df.mapInPandas(combine, state_schema)
+    return partial.repartition(*keys).mapInPandas(finish, f"{key_schema}, {name} {result_type}")

@@ -160,19 +160,25 @@ GROUP BY h
 """
 
 
-def bitmap_unique_visitors(df: DataFrame, size: int = HOUR, bits: int = 1 << 30) -> DataFrame:
+def bitmap_unique_visitors(df: DataFrame, size: int = HOUR, bits: int = 1 << 30,
+                           method: str = "positions") -> DataFrame:
     """Approximate distinct users per window from a one-hash bitmap of ``bits`` bits.
 
     Each user id is hashed (xxhash64, well mixed) to one of ``bits`` positions;
     the estimate is the number of distinct positions set, so it never exceeds
-    the exact count and errs only by collisions. Positions are kept as Spark
-    bitmaps per (window, bitmap bucket), which merge across tasks.
+    the exact count and errs only by collisions. ``positions`` counts the set
+    positions directly (one shuffle on (window, position), map-side
+    de-duplicated); ``bitmaps`` keeps Spark bitmaps per (window, 32768-bit
+    bucket), which can be stored and OR-merged with later data.
     """
     pos = F.pmod(F.xxhash64("user_id"), F.lit(bits)) + 1
     v = views(df).select(F.floor(F.col("ts") / size).alias("_w"), pos.alias("_pos"))
-    per_bucket = v.groupBy("_w", F.bitmap_bucket_number("_pos").alias("_b")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("_pos")).alias("_bm"))
-    out = per_bucket.groupBy("_w").agg(F.sum(F.bitmap_count("_bm")).alias("uv_approx"))
+    if method == "bitmaps":
+        per_bucket = v.groupBy("_w", F.bitmap_bucket_number("_pos").alias("_b")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("_pos")).alias("_bm"))
+        out = per_bucket.groupBy("_w").agg(F.sum(F.bitmap_count("_bm")).alias("uv_approx"))
+    else:
+        out = v.distinct().groupBy("_w").agg(F.count(F.lit(1)).alias("uv_approx"))
     return out.select(F.timestamp_seconds(F.col("_w") * size + size).alias("window_end"),
                       F.col("uv_approx").cast("bigint").alias("uv_approx"))
 

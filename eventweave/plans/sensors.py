@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -543,7 +544,7 @@ def sensor_id_parts_udtf(spark, root):
 
 def mean_via_accumulator(df: DataFrame) -> DataFrame:
     """Each sensor's mean reading from a user (sum, count) accumulator."""
-    return udfs.aggregate(df.select("id", "vc", "offset"), KEY, udfs.MeanAccumulator("vc"), "vc_avg", "double")
+    return udfs.aggregate(df.select("id", "vc"), KEY, udfs.MeanAccumulator("vc"), "vc_avg", "double")
 
 
 def sensor_mean_udaf(spark, root):
@@ -554,30 +555,34 @@ def sensor_mean_udaf(spark, root):
 def window_apply(df: DataFrame, keys, ts: str, size: int, fn, schema: str) -> DataFrame:
     """Run ``fn(key, start, end, rows)`` once per key and tumbling window of ``size`` seconds.
 
-    ``fn`` sees the window's bounds (epoch seconds) and all its rows as a
-    pandas frame and returns a list of output tuples. Windows are spread over
-    tasks by hash and replayed from sorted partitions, many per Arrow batch.
+    ``fn`` sees the window's bounds (epoch seconds) and its rows as a dict of
+    numpy arrays (one per column), and returns a list of output tuples.
+    Windows are spread over tasks by hash and replayed from sorted
+    partitions, many per Arrow batch.
     """
     keys = list(keys)
     staged = df.withColumn("_ws", F.floor(F.col(ts) / size) * size)
     staged = staged.withColumn(sequential.SEGMENT, F.struct(F.col("_ws").alias(ts)))
+    names = [f.strip().split()[0] for f in schema.split(",")]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        cols = {c: pdf[c].to_numpy() for c in pdf.columns if c != "_reset"}
+        starts = np.flatnonzero(pdf["_reset"].to_numpy())
+        bounds = list(starts) + [len(pdf)]
         out = []
-        group = pdf["_reset"].cumsum()
-        for _, rows in pdf.groupby(group, sort=False):
-            start = int(rows["_ws"].iloc[0])
-            key = tuple(rows[k].iloc[0] for k in keys)
-            out.extend(fn(key, start, start + size, rows))
-        names = [f.strip().split()[0] for f in schema.split(",")]
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            rows = {c: v[lo:hi] for c, v in cols.items()}
+            start = int(rows["_ws"][0])
+            out.extend(fn(tuple(rows[k][0] for k in keys), start, start + size, rows))
         return pd.DataFrame(out, columns=names)
 
     return sequential.apply_by_segment(staged, keys, [ts], run, schema)
 
 
 def _window_readings(key, start, end, rows):
-    vcs = sorted(int(v) for v in rows["vc"].dropna().tolist())
-    return [(key[0], start, end, len(rows), vcs)]
+    vc = rows["vc"]
+    vcs = sorted(int(v) for v in vc[~pd.isna(vc)])
+    return [(key[0], start, end, len(vc), vcs)]
 
 
 def window_readings(df: DataFrame, size: int = 5) -> DataFrame:
