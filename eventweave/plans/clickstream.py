@@ -271,7 +271,7 @@ FROM c JOIN b ON c.user_id = b.user_id AND c.item_id = b.item_id
 
 # ------------------------------------------------------------ category views
 
-def category_roots(category: DataFrame, root_level: int = 1, max_depth: int = 8) -> DataFrame:
+def category_roots(category: DataFrame, root_level: int = 1, max_depth: int = 4) -> DataFrame:
     """For every category id, the id and name of its ancestor at ``root_level``.
 
     The tree is walked up ``parent_id`` one join per level (at most
@@ -332,7 +332,7 @@ WITH RECURSIVE up(leaf, cur, lvl, parent, name, depth) AS (
   SELECT id, id, level, parent_id, name, 0 FROM category
   UNION ALL
   SELECT up.leaf, c.id, c.level, c.parent_id, c.name, up.depth + 1
-  FROM up JOIN category c ON c.id = up.parent WHERE up.lvl <> 1 AND up.depth < 8),
+  FROM up JOIN category c ON c.id = up.parent WHERE up.lvl <> 1 AND up.depth < 4),
 roots AS (SELECT leaf, any_value(cur) AS root_id, any_value(name) AS root_name
           FROM up WHERE lvl = 1 GROUP BY leaf),
 v AS (SELECT CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE) AS day, category_id FROM user_behavior

@@ -14,7 +14,7 @@ import heapq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweave import session
@@ -63,9 +63,9 @@ def sensor_running_avg(spark, root):
 
 def running_max(df: DataFrame) -> DataFrame:
     """Per sensor, the highest reading so far; ts stays that of the sensor's first row."""
-    out = scan.running(df, KEY, ORDER, _chunk(), {"vc_max": scan.Running("max", F.col("vc"))})
-    first = df.groupBy("id").agg(F.min("ts").alias("_first_ts"))
-    return out.join(first, "id").select("offset", "id", F.col("_first_ts").alias("ts"), "vc_max")
+    out = scan.running(df, KEY, ORDER, _chunk(), {"vc_max": scan.Running("max", F.col("vc")),
+                                                  "_first_ts": scan.Running("min", F.col("ts"))})
+    return out.select("offset", "id", F.col("_first_ts").alias("ts"), "vc_max")
 
 
 def sensor_running_max(spark, root):
@@ -630,28 +630,27 @@ CONTROL_CASES = {"1": "case_1", "2": "case_2"}
 
 def apply_control(data: DataFrame, control: DataFrame, cases: dict[str, str] = CONTROL_CASES,
                   default: str = "default") -> DataFrame:
-    """Label each data row by the latest control value at or before it.
-
-    ``control`` has ``ts``, ``offset`` and ``switch``; a control row applies
-    to data rows at the same ts. The as-of lookup is a running "latest
-    control row" over the union of both inputs in (ts, control first,
-    offset) order, computed with the chunked scan, so neither side is
-    collected or broadcast whatever its size. Rows before any control value,
-    or under a switch value without a case, get ``default``.
+    """Label each data row by the latest control value at or before its second.
+
+    ``control`` has ``ts`` (epoch seconds), ``offset`` and ``switch``; control
+    rows apply to data rows of the same second. Control rows are reduced to
+    the latest one per second (a map-side combined aggregate), a prefix
+    maximum over seconds carries the latest value forward (one row per second
+    of the span, whatever the volume), and data rows pick theirs up with an
+    equi-join on ``ts``. Rows before any control value, or under a switch
+    value without a case, get ``default``.
     """
-    d = data.select("offset", "id", "ts", "vc", F.lit(1).alias("_kind"), F.lit(None).cast("struct<ts:bigint,"
-                    "offset:bigint,switch:string>").alias("_ctl"))
-    c = control.select("offset", F.lit(None).cast("string").alias("id"), "ts", F.lit(None).cast("int").alias("vc"),
-                       F.lit(0).alias("_kind"), F.struct(F.col("ts").cast("bigint").alias("ts"),
-                                                          F.col("offset").cast("bigint").alias("offset"),
-                                                          F.col("switch").cast("string").alias("switch")).alias("_ctl"))
-    both = d.unionByName(c)
-    scanned = scan.running(both, [], ["ts", "_kind", "offset"], _chunk(), {"_latest": scan.Running("max", F.col("_ctl"))})
+    latest = control.groupBy("ts").agg(
+        F.max(F.struct(F.col("ts").cast("bigint").alias("ts"), F.col("offset").cast("bigint").alias("offset"),
+                       F.col("switch").cast("string").alias("switch"))).alias("_c"))
+    seconds = data.select("ts").distinct().unionByName(latest.select("ts")).distinct()
+    carried = seconds.join(latest, "ts", "left").withColumn(
+        "_latest", F.max("_c").over(Window.orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)))
     labels = F.create_map(*[F.lit(x) for kv in cases.items() for x in kv])
     switch = F.col("_latest.switch")
-    return scanned.where(F.col("_kind") == 1).select(
-        "offset", "id", "ts", "vc", switch.alias("switch"),
-        F.coalesce(F.try_element_at(labels, switch), F.lit(default)).alias("label"))
+    out = data.join(carried.select("ts", "_latest"), "ts", "left")
+    return out.select("offset", "id", "ts", "vc", switch.alias("switch"),
+                      F.coalesce(F.try_element_at(labels, switch), F.lit(default)).alias("label"))
 
 
 def hub_control(readings: DataFrame, hub: str = "ws_hub") -> tuple[DataFrame, DataFrame]:
