@@ -138,23 +138,6 @@ def extract(table: DataFrame, columns: Sequence[str], where: str | None = None,
     return out
 
 
-def jdbc_extract(spark: SparkSession, url: str, table: str, columns: Sequence[str], where: str | None = None,
-                 split_by: str | None = None, lower: int | None = None, upper: int | None = None,
-                 splits: int = 1, properties: dict | None = None) -> DataFrame:
-    """Extract from a database table over JDBC with a column list, a predicate and a split key.
-
-    The query is sent as a derived table so the database applies the column
-    list and predicate; with a split key Spark issues ``splits`` parallel
-    range queries between ``lower`` and ``upper``.
-    """
-    query = f"(SELECT {', '.join(columns)} FROM {table}" + (f" WHERE {where}" if where else "") + ") extract"
-    props = dict(properties or {})
-    if split_by:
-        return spark.read.jdbc(url, query, column=split_by, lowerBound=lower, upperBound=upper,
-                               numPartitions=splits, properties=props)
-    return spark.read.jdbc(url, query, properties=props)
-
-
 def database_table_extract(spark: SparkSession, root: str) -> DataFrame:
     """Province extract: a column list, a data-quality predicate and a split on id."""
     session.prepare(spark)

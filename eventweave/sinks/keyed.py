@@ -63,6 +63,36 @@ def publish(frame: DataFrame, servers: str, topic: str) -> None:
     frame.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
+def delimited_values(df: DataFrame, columns: Sequence[str], sep: str = ",") -> DataFrame:
+    """Rows as delimited text messages in ``value`` (for example ``word,count``)."""
+    return df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in columns]).alias("value"))
+
+
+def document_ids(df: DataFrame, keys: Sequence[str], delimiter: str = "-", name: str = "doc_id") -> DataFrame:
+    """Add a document id made of the group key columns joined by ``delimiter``.
+
+    Indexing aggregate rows under this id keeps one document per group: an
+    updated aggregate replaces its document.
+    """
+    return df.withColumn(name, F.concat_ws(delimiter, *[F.col(k).cast("string") for k in keys]))
+
+
+def wide_column_cells(df: DataFrame, row_key: str, family: str = "info", order: Sequence[str] | None = None) -> DataFrame:
+    """Wide-column puts as cells (row_key, family, qualifier, value), one per non-null field.
+
+    Fields that are null in a row produce no cell, so a store keeps their old
+    value; with ``order`` the latest value per cell wins within the batch.
+    """
+    fields = [c for c in df.columns if c != row_key and c not in (order or [])]
+    cells = F.explode(F.map_filter(F.create_map(*[x for c in fields for x in (F.lit(c), F.col(c).cast("string"))]),
+                                   lambda k, v: v.isNotNull()))
+    out = df.select(F.col(row_key).alias("row_key"), *(F.col(o) for o in (order or [])),
+                    cells.alias("qualifier", "value"))
+    if order:
+        out = out.groupBy("row_key", "qualifier").agg(F.max_by("value", F.struct(*order)).alias("value"))
+    return out.select("row_key", F.lit(family).alias("family"), "qualifier", "value")
+
+
 def write_partitions(payload: DataFrame, client_factory: Callable[[], object],
                      send: Callable[[object, list], None], batch_size: int = 500) -> None:
     """Send a payload partition by partition, ``batch_size`` rows per call (pipelined writes).
@@ -70,6 +100,10 @@ def write_partitions(payload: DataFrame, client_factory: Callable[[], object],
     ``client_factory`` runs on the executor (one client per partition) and
     ``send(client, rows)`` performs one pipelined or bulk request.
     """
+    from eventweave.session import ship_package
+
+    ship_package(payload.sparkSession)
+
     def per_partition(rows: Iterable):
         client = client_factory()
         batch = []

@@ -125,3 +125,40 @@ def sensor_changelog(readings: DataFrame) -> DataFrame:
 
     return readings.groupBy("id").applyInPandasWithState(
         step, CHANGELOG_SCHEMA, "cnt long, total long, seen long", "append", GroupStateTimeout.NoTimeout)
+
+
+def with_processing_time(df: DataFrame, name: str = "arrival_time") -> DataFrame:
+    """Stamp rows with the time they are processed (one value per micro-batch)."""
+    return df.withColumn(name, F.current_timestamp())
+
+
+def join_streams(left: DataFrame, right: DataFrame, on, left_time: str, right_time: str,
+                 delay: str = "1 hour") -> DataFrame:
+    """Inner join of two streams on equal keys.
+
+    Without a time condition Spark keeps both sides' state for ever; use
+    :func:`join_within` where a time bound exists.
+    """
+    return left.withWatermark(left_time, delay).join(right.withWatermark(right_time, delay), on)
+
+
+def join_within(clicks: DataFrame, impressions: DataFrame, key: str, click_time: str = "click_time",
+                impression_time: str = "impression_time", within: str = "1 hour",
+                click_delay: str = "3 hours", impression_delay: str = "2 hours") -> DataFrame:
+    """Each click with the impressions of its key up to ``within`` before it (both ends inclusive).
+
+    Clicks without such an impression are kept (left outer join); both sides'
+    watermarks and the time range let Spark drop state that can no longer match.
+    """
+    c = clicks.withWatermark(click_time, click_delay).alias("c")
+    i = impressions.withWatermark(impression_time, impression_delay).alias("i")
+    cond = F.expr(f"c.{key} = i.{key} AND i.{impression_time} BETWEEN c.{click_time} - INTERVAL {within} "
+                  f"AND c.{click_time}")
+    return c.join(i, cond, "left")
+
+
+def window_counts_sorted(df: DataFrame, keys, ts_col: str, size: str = "10 minutes",
+                         slide: str = "3 minutes") -> DataFrame:
+    """All sliding-window counts per key, sorted by window (``complete`` mode)."""
+    out = df.groupBy(F.window(ts_col, size, slide).alias("window"), *keys).count()
+    return out.orderBy("window", *keys)
