@@ -89,3 +89,19 @@ def test_feed_routing_stream_writes_every_routed_message_once(spark, small, scra
     want = orders.route(feed).where(F.col("route").isin("fact", "dimension"))
     assert _sorted(got, "target", "partition", "offset") == _sorted(want, "target", "partition", "offset")
     assert os.path.isdir(out)
+
+
+def test_keyed_processor_stream_equals_batch(spark, small, scratch):
+    from eventweave.streaming import stateful
+
+    r = spark.read.parquet(f"{small}/sensor_readings.parquet")
+    src = f"{scratch}/r"
+    schema = _stage(r, src, 1, "offset")
+    stream = replay.parquet_stream(spark, src, schema)
+    replay.run_available(stateful.keyed_levels(stream), f"{scratch}/ckpt", "memory", name="levels_replay")
+    cols = ["offset", "id", "prev_vc", "level_seen"]
+    got = spark.table("levels_replay")
+    want = sensors.keyed_process(r, "id", ["ts", "offset"], sensors.LevelTracker())
+    assert _sorted(got, *cols) == _sorted(want, *cols)
+    assert _sorted(got.select("offset", F.col("recent").cast("string")), "offset", "recent") == \
+        _sorted(want.select("offset", F.col("recent").cast("string")), "offset", "recent")
