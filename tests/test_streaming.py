@@ -105,3 +105,22 @@ def test_keyed_processor_stream_equals_batch(spark, small, scratch):
     assert _sorted(got, *cols) == _sorted(want, *cols)
     assert _sorted(got.select("offset", F.col("recent").cast("string")), "offset", "recent") == \
         _sorted(want.select("offset", F.col("recent").cast("string")), "offset", "recent")
+
+
+def test_order_warehouse_streams_rebuild_the_wide_table(spark, small, scratch):
+    from eventweave.streaming import warehouse
+
+    feed = spark.read.parquet(f"{small}/order_feed.parquet")
+    src = f"{scratch}/feed"
+    schema = _stage(feed, src, 1, "offset")
+    store, table = f"{scratch}/store", f"{scratch}/wide"
+    stream = replay.parquet_stream(spark, src, schema)
+    warehouse.start_route(stream, store, f"{scratch}/ck1").awaitTermination()
+    warehouse.start_build(spark, store, table, f"{scratch}/ck2").awaitTermination()
+    got = warehouse.read_table(spark, table)
+    want = orders.order_warehouse_upsert(spark, small)
+    cols = orders.WAREHOUSE_COLUMNS
+    assert _sorted(got, *cols) == _sorted(want, *cols)
+    # Replaying the build over the same facts leaves the table unchanged.
+    warehouse.start_build(spark, store, table, f"{scratch}/ck3").awaitTermination()
+    assert _sorted(warehouse.read_table(spark, table), *cols) == _sorted(want, *cols)
