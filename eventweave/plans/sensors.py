@@ -879,9 +879,9 @@ SELECT "offset", CASE WHEN vc IS NULL THEN 'invalid' WHEN vc >= 30 THEN 'main' E
 SENSOR_FILTERED_AGGREGATE_SQL = '''
 SELECT id, count(*) AS cnt, sum(vc)::BIGINT AS vc_sum FROM sensor_readings WHERE vc > 20 GROUP BY id'''
 SENSOR_LATEST_UPSERT_SQL = '''
-SELECT id, arg_max(ts, (ts, "offset")) AS ts, arg_max(vc, (ts, "offset")) AS vc, max("offset") FILTER (WHERE true) AS _x,
-       arg_max("offset", (ts, "offset")) AS "offset"
-FROM sensor_readings GROUP BY id'''.replace(', max("offset") FILTER (WHERE true) AS _x', '')
+WITH l AS (SELECT id, arg_max({'ts': ts, 'vc': vc, 'o': "offset"}, (ts, "offset")) AS r
+           FROM sensor_readings GROUP BY id)
+SELECT id, r.ts AS ts, r.vc AS vc, r.o AS "offset" FROM l'''
 SENSOR_VC_SUM_DOCUMENTS_SQL = '''
 SELECT id AS doc_id, sum(vc)::BIGINT AS vc_sum, count(*) AS cnt FROM sensor_readings GROUP BY id'''
 SENSOR_TOP2_SQL = '''
