@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from math import gcd
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,3 +20,41 @@ def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n) \
         .withColumn(rank, F.col(rank).cast("int"))
+
+
+def sliding_top_n(events: DataFrame, item: str, ts: str, size: int, slide: int, n: int,
+                  count: str = "count") -> DataFrame:
+    """Exact top ``n`` items per sliding window (ties by item), fanning out only items that can win.
+
+    Windows are grouped by ``h = floor(start / half)`` with ``half = size / 2``.
+    Every window of group ``h`` contains the whole half-block ``h + 1`` and lies
+    inside half-blocks ``h .. h + 2``, so per item its half-block ``h + 1``
+    count is a lower bound and its three-half-block count an upper bound
+    (``UB``) on its count in any window of the group. The ``n``-th largest lower
+    bound is therefore at most the ``n``-th best count of every window in the
+    group; items whose ``UB`` is below it can never rank and are not fanned
+    out. Only block-level counts are needed to decide, so the long tail of
+    rare items costs one aggregation instead of ``size / slide`` window rows
+    each. The result equals ranking every (window, item) count.
+    """
+    if size % 2:
+        raise ValueError("window size must be even")
+    half = size // 2
+    pane = gcd(gcd(size, slide), half)
+    panes = events.groupBy(item, F.floor(F.col(ts) / pane).alias("_p")).agg(F.count(F.lit(1)).alias("_c"))
+    halves = panes.groupBy(item, F.floor(F.col("_p") * pane / half).alias("_k")).agg(F.sum("_c").alias("_hk"))
+    ub = halves.withColumn("_h", F.explode(F.sequence(F.col("_k") - 2, F.col("_k")))) \
+        .groupBy(item, "_h").agg(F.sum("_hk").alias("_ub"))
+    nth = top_n(halves, ["_k"], [F.col("_hk").desc()], n, "_r").where(F.col("_r") == n) \
+        .select((F.col("_k") - 1).alias("_h"), F.col("_hk").alias("_theta"))
+    keep = ub.join(nth, "_h", "left").where(F.col("_ub") >= F.coalesce("_theta", F.lit(0))).select(item, "_h")
+
+    start = F.col("_p") * pane
+    lo, hi = F.floor((start - size) / slide) + 1, F.floor(start / slide)
+    groups = panes.withColumn("_h", F.explode(F.sequence(F.floor(lo * slide / half), F.floor(hi * slide / half))))
+    kept = groups.join(keep, [item, "_h"], "left_semi")
+    fanned = kept.withColumn("_w", F.explode(F.sequence(lo, hi))) \
+        .where(F.floor(F.col("_w") * slide / half) == F.col("_h"))
+    counted = fanned.groupBy("_w", item).agg(F.sum("_c").alias(count))
+    ranked = top_n(counted, ["_w"], [F.col(count).desc(), F.col(item)], n)
+    return ranked.select(F.timestamp_seconds(F.col("_w") * slide + size).alias("window_end"), "rank", item, count)

@@ -31,16 +31,14 @@ def views(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- hot items
 
 def hot_items(df: DataFrame, size: int = HOUR, slide: int = 300, n: int = 5) -> DataFrame:
-    """The ``n`` most viewed items per sliding window.
+    """The ``n`` most viewed items per sliding window; ties rank by item id.
 
-    View counts are pre-aggregated per (item, pane) before each pane fans out
-    to its ``size / slide`` windows, and the ranking keeps at most ``n`` rows
-    per window on the map side. Ties rank by item id.
+    Uses the exact pruned sliding top-n: view counts per (item, pane) are
+    fanned out to windows only for items whose bound says they can still
+    rank, so the long tail of rarely viewed items is counted once per block
+    instead of once per window.
     """
-    counted = windows.sliding(views(df).select("item_id", "ts"), ["item_id"], "ts", size, slide,
-                              {"views": ("count", F.lit(1))})
-    ranked = topk.top_n(counted, ["window_end"], [F.col("views").desc(), F.col("item_id")], n)
-    return ranked.select("window_end", "rank", "item_id", "views")
+    return topk.sliding_top_n(views(df).select("item_id", "ts"), "item_id", "ts", size, slide, n, count="views")
 
 
 def hot_items_top5(spark: SparkSession, root: str) -> DataFrame:

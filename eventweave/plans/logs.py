@@ -14,7 +14,7 @@ from eventweave import session
 from eventweave.functions import jsonx
 from eventweave.functions.text import space_tokens, text_features
 from eventweave.functions.timecols import local_day_millis
-from eventweave.operators import topk, windows
+from eventweave.operators import topk
 from eventweave.sources.tables import read_table
 
 LOCAL_TZ = "+08:00"
@@ -153,15 +153,13 @@ def hot_urls(requests: DataFrame, size: int = 600, slide: int = 5, n: int = 5,
              method: str = "GET") -> DataFrame:
     """Top ``n`` URLs by requests of ``method`` per sliding window; ties by URL.
 
-    Requests are counted per (url, pane of ``gcd(size, slide)`` seconds)
-    before each pane fans out to its windows, and ranking keeps at most ``n``
-    rows per window before the shuffle.
+    A ten-minute window every five seconds would copy each (url, pane) count
+    into 120 windows; the exact pruned sliding top-n fans out only URLs whose
+    block-level bound lets them reach a window's top ``n``.
     """
     gets = requests.where(F.col("method") == method) \
         .select("url", F.unix_seconds("event_time").alias("_ts"))
-    counted = windows.sliding(gets, ["url"], "_ts", size, slide, {"hits": ("count", F.lit(1))})
-    ranked = topk.top_n(counted, ["window_end"], [F.col("hits").desc(), F.col("url")], n)
-    return ranked.select("window_end", "rank", "url", "hits")
+    return topk.sliding_top_n(gets, "url", "_ts", size, slide, n, count="hits")
 
 
 def hot_urls_top5(spark: SparkSession, root: str) -> DataFrame:

@@ -891,7 +891,8 @@ SELECT id, rk::INTEGER AS rank, 'Top' || rk::VARCHAR AS label, vc FROM r WHERE r
 SENSOR_DISTINCT_VALUES_SQL = '''
 SELECT arg_min("offset", (ts, "offset")) AS "offset", id, min(ts) AS ts, vc FROM sensor_readings GROUP BY id, vc'''
 SENSOR_DEDUP_KEY_TIME_SQL = '''
-SELECT id, ts, arg_min(vc, "offset") AS vc, min("offset") AS "offset" FROM sensor_readings GROUP BY id, ts'''
+WITH f AS (SELECT id, ts, arg_min({'vc': vc, 'o': "offset"}, "offset") AS r FROM sensor_readings GROUP BY id, ts)
+SELECT id, ts, r.vc AS vc, r.o AS "offset" FROM f'''
 SENSOR_ID_LENGTH_UDF_SQL = 'SELECT "offset", id, length(id)::INTEGER AS id_length FROM sensor_readings'
 SENSOR_ID_PARTS_UDTF_SQL = '''
 SELECT "offset", id, (generate_subscripts(string_split(id, '_'), 1) - 1)::INTEGER AS pos,

@@ -86,3 +86,17 @@ def test_top_n_keeps_n_with_ties_broken_by_key(spark):
     df = spark.createDataFrame([("w", "u1", 3), ("w", "u2", 3), ("w", "u0", 1), ("v", "u9", 1)], "g string, u string, c int")
     out = topk.top_n(df, ["g"], [F.col("c").desc(), F.col("u")], 2)
     assert _rows(out, "g", "u", "rank") == [("v", "u9", 1), ("w", "u1", 1), ("w", "u2", 2)]
+
+
+def test_pruned_sliding_top_n_equals_full_ranking(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["hot"] * 6 + [f"w{rnd.randint(0, 20)}" for _ in range(3)] + [f"rare{i}"]),
+             rnd.randint(0, 30000)) for i in range(2500)]
+    rows += [("tie_a", 100), ("tie_b", 100), ("tie_a", 700), ("tie_b", 700)]
+    df = spark.createDataFrame(rows, "item string, ts long")
+    for size, slide in [(600, 5), (3600, 300), (600, 180)]:
+        pruned = topk.sliding_top_n(df, "item", "ts", size, slide, 5)
+        counts = windows.sliding(df, ["item"], "ts", size, slide, {"count": ("count", F.lit(1))})
+        full = topk.top_n(counts, ["window_end"], [F.col("count").desc(), F.col("item")], 5)
+        cols = ["window_end", "rank", "item", "count"]
+        assert _rows(pruned, *cols) == _rows(full, *cols)
