@@ -358,3 +358,33 @@ SELECT user_id, item_id, category_id, behavior, ts,
        strftime(make_timestamp((ts + 28800) * 1000000), '%Y-%m-%d %H:%M:%S') AS datetime
 FROM user_behavior
 """
+
+
+# ----------------------------------------------------- sorted window counts
+
+def behavior_windows(df: DataFrame, size: int = 600, slide: int = 180) -> DataFrame:
+    """Events per normalised behavior in sliding windows, sorted by window then behavior.
+
+    The slide need not divide the size: panes of ``gcd(size, slide)`` seconds
+    make a row count in the three or four windows that contain it. Rows with a
+    null behavior form their own group.
+    """
+    shaped = df.select(normalized("behavior").alias("behavior"), "ts")
+    counted = windows.sliding(shaped, ["behavior"], "ts", size, slide, {"events": ("count", F.lit(1))})
+    return counted.select("window_start", "window_end", "behavior", "events") \
+        .orderBy("window_start", F.col("behavior").asc_nulls_first())
+
+
+def behavior_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Clickstream events per behavior in ten-minute windows sliding by three minutes, sorted by window."""
+    session.prepare(spark)
+    return behavior_windows(read_table(spark, root, "user_behavior"))
+
+
+BEHAVIOR_WINDOW_COUNTS_SQL = """
+WITH b AS (SELECT lower(regexp_replace(behavior, '^\\s+|\\s+$', '', 'g')) AS behavior, ts FROM user_behavior),
+w AS (SELECT behavior, (floor(ts / 180)::BIGINT - k) * 180 AS ws, ts FROM b, range(0, 4) t(k))
+SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 600) * 1000000) AS window_end,
+       behavior, count(*) AS events
+FROM w WHERE ws + 600 > ts GROUP BY ws, behavior
+"""

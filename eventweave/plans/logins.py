@@ -124,3 +124,28 @@ def login_fail_bursts(spark: SparkSession, root: str) -> DataFrame:
     """Two-second failure periods with at least two failed logins."""
     session.prepare(spark)
     return fail_bursts(read_table(spark, root, "login_log"))
+
+
+def fail_runs(logins: DataFrame, times: int = 3, within: int = 5) -> DataFrame:
+    """Runs of ``times`` adjacent failures of a user (event-time order) spanning less than ``within`` seconds."""
+    from eventweave.operators import patterns
+
+    rows = _flagged(logins.select("user_id", "event_type", "ts", "offset"))
+    return patterns.consecutive(rows, ["user_id"], ["ts", "offset"], scan.hour_chunk("ts"), F.col("fail"),
+                                times, within)
+
+
+def login_fail_runs_of_three(spark: SparkSession, root: str) -> DataFrame:
+    """Three adjacent failed logins of a user within less than five seconds; matches may overlap."""
+    session.prepare(spark)
+    return fail_runs(read_table(spark, root, "login_log"))
+
+
+LOGIN_FAIL_RUNS_OF_THREE_SQL = f"""
+WITH r AS (SELECT user_id, ts, "offset", {_FAIL_SQL} AS fail,
+                  lag({_FAIL_SQL}, 1) OVER w AS f1, lag({_FAIL_SQL}, 2) OVER w AS f2,
+                  lag(ts, 2) OVER w AS t2, lag("offset", 2) OVER w AS o2
+           FROM login_log WINDOW w AS (PARTITION BY user_id ORDER BY ts, "offset"))
+SELECT user_id, o2 AS first_offset, "offset" AS last_offset, t2 AS first_ts, ts AS last_ts
+FROM r WHERE fail AND f1 AND f2 AND ts - t2 < 5
+"""

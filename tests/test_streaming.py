@@ -124,3 +124,20 @@ def test_order_warehouse_streams_rebuild_the_wide_table(spark, small, scratch):
     # Replaying the build over the same facts leaves the table unchanged.
     warehouse.start_build(spark, store, table, f"{scratch}/ck3").awaitTermination()
     assert _sorted(warehouse.read_table(spark, table), *cols) == _sorted(want, *cols)
+
+
+def test_app_log_landing_stream_writes_each_day(spark, small, scratch):
+    from eventweave.plans import logs
+    from eventweave.sinks.files import stream_text
+
+    src = f"{scratch}/app"
+    spark.read.parquet(f"{small}/app_log.parquet").write.mode("overwrite").text(src)
+    lines = spark.readStream.format("text").load(src).withColumnRenamed("value", "line")
+    landed, _ = logs.land_by_day(lines)
+    q = stream_text(landed, f"{scratch}/landed", f"{scratch}/ckpt", "line", ["dt"], available_now=True)
+    q.awaitTermination()
+    got = spark.read.text(f"{scratch}/landed")
+    want = logs.app_log_land_by_day(spark, small)
+    assert _sorted(got.select(F.col("dt").cast("string"), "value"), "dt", "value") == \
+        _sorted(want.select(F.col("dt").cast("string"), "line"), "dt", "line")
+    assert any(p.endswith(".gz") for d, _, fs in os.walk(f"{scratch}/landed") for p in fs)
