@@ -162,3 +162,30 @@ def window_counts_sorted(df: DataFrame, keys, ts_col: str, size: str = "10 minut
     """All sliding-window counts per key, sorted by window (``complete`` mode)."""
     out = df.groupBy(F.window(ts_col, size, slide).alias("window"), *keys).count()
     return out.orderBy("window", *keys)
+
+
+def reconcile_streams(order_events: DataFrame, receipts: DataFrame, lower: int = -5, upper: int = 10,
+                      delay: str = "1 minute") -> DataFrame:
+    """Payments and receipts reconciled one to one as a stream (``append`` mode).
+
+    Each side keeps its first event per tx_id within the watermark; a full
+    outer stream-stream join on tx_id with the receipt in
+    ``[pay + lower, pay + upper]`` emits matches as they happen, and each
+    unmatched side once the watermark passes its time bound: the
+    ``pay_without_receipt`` and ``receipt_without_pay`` outputs.
+    """
+    pays = order_events.where((F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
+    pays = pays.select(F.col("tx_id").alias("pay_tx"), F.col("ts").alias("pay_ts"),
+                       F.timestamp_seconds("ts").alias("pay_time")) \
+        .withWatermark("pay_time", delay).dropDuplicatesWithinWatermark(["pay_tx"])
+    recs = receipts.select(F.col("tx_id").alias("receipt_tx"), F.col("ts").alias("receipt_ts"),
+                           F.timestamp_seconds("ts").alias("receipt_time")) \
+        .withWatermark("receipt_time", delay).dropDuplicatesWithinWatermark(["receipt_tx"])
+    cond = F.expr(f"pay_tx = receipt_tx AND receipt_time BETWEEN pay_time + INTERVAL {lower} SECONDS "
+                  f"AND pay_time + INTERVAL {upper} SECONDS")
+    joined = pays.join(recs, cond, "full_outer")
+    status = (F.when(F.col("pay_tx").isNotNull() & F.col("receipt_tx").isNotNull(), F.lit("matched"))
+              .when(F.col("pay_tx").isNotNull(), F.lit("pay_without_receipt"))
+              .otherwise(F.lit("receipt_without_pay")))
+    return joined.select(F.coalesce("pay_tx", "receipt_tx").alias("tx_id"), status.alias("status"),
+                         "pay_ts", "receipt_ts")

@@ -141,3 +141,36 @@ def test_app_log_landing_stream_writes_each_day(spark, small, scratch):
     assert _sorted(got.select(F.col("dt").cast("string"), "value"), "dt", "value") == \
         _sorted(want.select(F.col("dt").cast("string"), "line"), "dt", "line")
     assert any(p.endswith(".gz") for d, _, fs in os.walk(f"{scratch}/landed") for p in fs)
+
+
+def test_reconcile_stream_equals_batch_after_flush(spark, scratch):
+    from eventweave.plans import payments
+
+    base = 1795478400
+    orders_rows = [(1, "pay", "t1", base), (2, "pay", "t2", base + 100), (3, "pay", "t3", base + 200),
+                   (4, "create", "", base + 250)]
+    receipt_rows = [("t1", "card", base + 3), ("t2", "card", base + 111), ("t9", "card", base + 150)]
+    flush_t = base + 86400 * 30  # made-up far-future events that move both watermarks past every bound
+    o = spark.createDataFrame(orders_rows, "order_id long, event_type string, tx_id string, ts long")
+    r = spark.createDataFrame(receipt_rows, "tx_id string, pay_channel string, ts long")
+    o.write.mode("overwrite").parquet(f"{scratch}/o/a")
+    r.write.mode("overwrite").parquet(f"{scratch}/r/a")
+    out = f"{scratch}/out"
+
+    def run():
+        os_ = replay.parquet_stream(spark, f"{scratch}/o", o.schema.simpleString()[7:-1].replace(":", " "))
+        rs_ = replay.parquet_stream(spark, f"{scratch}/r", r.schema.simpleString()[7:-1].replace(":", " "))
+        replay.run_available(jobs.reconcile_streams(os_, rs_), f"{scratch}/ckpt",
+                             lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}"))
+
+    run()
+    spark.createDataFrame([(0, "pay", "flush", flush_t)], o.schema).write.parquet(f"{scratch}/o/b")
+    spark.createDataFrame([("flush", "card", flush_t)], r.schema).write.parquet(f"{scratch}/r/b")
+    run()
+    spark.createDataFrame([(0, "pay", "flush2", flush_t + 3600)], o.schema).write.parquet(f"{scratch}/o/c")
+    spark.createDataFrame([("flush2", "card", flush_t + 3600)], r.schema).write.parquet(f"{scratch}/r/c")
+    run()
+    got = spark.read.parquet(out).where(~F.col("tx_id").startswith("flush"))
+    want = payments.reconcile(o, r)
+    cols = ["tx_id", "status", "pay_ts", "receipt_ts"]
+    assert _sorted(got, *cols) == _sorted(want, *cols)
