@@ -189,3 +189,25 @@ def reconcile_streams(order_events: DataFrame, receipts: DataFrame, lower: int =
               .otherwise(F.lit("receipt_without_pay")))
     return joined.select(F.coalesce("pay_tx", "receipt_tx").alias("tx_id"), status.alias("status"),
                          "pay_ts", "receipt_ts")
+
+
+def unique_visitors_total(behavior: DataFrame) -> DataFrame:
+    """Exact distinct viewing users so far (``complete`` or ``update`` mode).
+
+    ``dropDuplicates`` keeps one row per user in state, so each user is
+    counted once however often they return; the state grows with users.
+    """
+    views = behavior.where(normalized("behavior") == "pv").select("user_id")
+    return views.dropDuplicates(["user_id"]).agg(F.count(F.lit(1)).alias("uv"))
+
+
+def unique_visitors_hourly(behavior: DataFrame, delay: str = "1 minute") -> DataFrame:
+    """Exact distinct viewing users per hour, emitted when each hour closes (``append`` mode).
+
+    Two chained aggregations: one row per (hour, user), then a count per
+    hour; the watermark bounds both states.
+    """
+    v = with_event_time(behavior.where(normalized("behavior") == "pv"), "ts", delay=delay)
+    pairs = v.groupBy(F.window("event_time", "1 hour").alias("w"), "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("w").agg(F.count(F.lit(1)).alias("uv")) \
+        .select(F.col("w.end").alias("window_end"), "uv")

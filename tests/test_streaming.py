@@ -174,3 +174,28 @@ def test_reconcile_stream_equals_batch_after_flush(spark, scratch):
     want = payments.reconcile(o, r)
     cols = ["tx_id", "status", "pay_ts", "receipt_ts"]
     assert _sorted(got, *cols) == _sorted(want, *cols)
+
+
+def test_unique_visitor_streams_equal_batch(spark, small, scratch):
+    ub = spark.read.parquet(f"{small}/user_behavior.parquet")
+    src = f"{scratch}/ub"
+    schema = _stage(ub, f"{src}/data", 2, "ts")
+    stream = replay.parquet_stream(spark, src, schema)
+    replay.run_available(jobs.unique_visitors_total(stream), f"{scratch}/ck1", "memory", mode="complete",
+                         name="uv_total_replay")
+    assert spark.table("uv_total_replay").collect()[0]["uv"] == \
+        clickstream.unique_visitors_total(spark, small).collect()[0]["uv"]
+    out = f"{scratch}/hourly"
+
+    def run():
+        s = replay.parquet_stream(spark, src, schema).where(F.col("item_id").isNotNull())
+        replay.run_available(jobs.unique_visitors_hourly(s, delay="2 days"), f"{scratch}/ck2",
+                             lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}"))
+
+    run()
+    # A far-future view, added after the data, closes every hour.
+    spark.createDataFrame([(-1, 0, None, "pv", 4102444800)], ub.schema).write.parquet(f"{src}/flush")
+    run()
+    got = spark.read.parquet(out).where(F.year("window_end") < 2100)
+    assert _sorted(got, "window_end", "uv") == _sorted(clickstream.unique_visitors_hourly(spark, small),
+                                                       "window_end", "uv")
