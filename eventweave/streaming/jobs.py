@@ -211,3 +211,42 @@ def unique_visitors_hourly(behavior: DataFrame, delay: str = "1 minute") -> Data
     pairs = v.groupBy(F.window("event_time", "1 hour").alias("w"), "user_id").agg(F.count(F.lit(1)).alias("_n"))
     return pairs.groupBy("w").agg(F.count(F.lit(1)).alias("uv")) \
         .select(F.col("w.end").alias("window_end"), "uv")
+
+
+def url_window_counts(access_lines: DataFrame, size: str = "10 minutes", slide: str = "5 seconds",
+                      lateness: str = "1 minute", method: str = "GET") -> DataFrame:
+    """Running request counts per (sliding window, url) for ``update`` mode.
+
+    Rows up to ``lateness`` behind the largest event time seen still update
+    their windows; each micro-batch emits the changed counts.
+    """
+    good, _ = logs.parse_access(access_lines)
+    gets = good.where(F.col("method") == method).withWatermark("event_time", lateness)
+    return gets.groupBy(F.window("event_time", size, slide).alias("w"), "url").agg(F.count(F.lit(1)).alias("hits"))
+
+
+def rerank_windows(path: str, n: int = 5):
+    """``foreachBatch`` step: upsert changed counts, then replace the top ``n`` of every touched window.
+
+    Counts only grow, so the latest count of a (window, url) is its largest.
+    Each touched window's whole ranking is rewritten under the batch id; the
+    current ranking of a window is the one from its latest batch.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.select(F.col("w.end").alias("window_end"), "url", "hits")
+        changed.write.mode("overwrite").parquet(os.path.join(path, "counts", f"batch={batch_id}"))
+        touched = changed.select("window_end").distinct()
+        counts = spark.read.parquet(os.path.join(path, "counts")).join(touched, "window_end", "left_semi") \
+            .groupBy("window_end", "url").agg(F.max("hits").alias("hits"))
+        ranked = topk.top_n(counts, ["window_end"], [F.col("hits").desc(), F.col("url")], n)
+        ranked.select("window_end", "rank", "url", "hits").write.mode("overwrite") \
+            .parquet(os.path.join(path, "rankings", f"batch={batch_id}"))
+    return step
+
+
+def current_rankings(spark, path: str) -> DataFrame:
+    """Each window's ranking from the latest batch that revised it."""
+    r = spark.read.parquet(os.path.join(path, "rankings"))
+    latest = r.groupBy("window_end").agg(F.max("batch").alias("batch"))
+    return r.join(latest, ["window_end", "batch"]).drop("batch")

@@ -199,3 +199,26 @@ def test_unique_visitor_streams_equal_batch(spark, small, scratch):
     got = spark.read.parquet(out).where(F.year("window_end") < 2100)
     assert _sorted(got, "window_end", "uv") == _sorted(clickstream.unique_visitors_hourly(spark, small),
                                                        "window_end", "uv")
+
+
+def test_hot_url_revisions_converge_to_batch_ranking(spark, small, scratch):
+    lines = spark.read.parquet(f"{small}/access_log.parquet")
+    src = f"{scratch}/lines"
+    lines.select("line").write.mode("overwrite").text(f"{src}/a")
+    out = f"{scratch}/urls"
+
+    def run():
+        s = spark.readStream.format("text").option("recursiveFileLookup", "true").load(src) \
+            .withColumnRenamed("value", "line")
+        replay.run_available(jobs.url_window_counts(s, lateness="30 days"), f"{scratch}/ckpt",
+                             jobs.rerank_windows(out), mode="update")
+
+    run()
+    # A made-up far-future request, added later, moves the watermark past every window.
+    spark.createDataFrame([("10.0.0.1 - - 01/01/2100:00:00:00 +0000 GET /flush",)], "line string") \
+        .write.mode("overwrite").text(f"{src}/b")
+    run()
+    got = jobs.current_rankings(spark, out).where(F.col("url") != "/flush")
+    want = logs.hot_urls_top5(spark, small)
+    cols = ["window_end", "rank", "url", "hits"]
+    assert _sorted(got, *cols) == _sorted(want, *cols)
