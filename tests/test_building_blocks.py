@@ -76,6 +76,7 @@ def test_partition_writer_with_file_client(spark, scratch):
 
 
 def test_decode_message_values(spark):
+    # Made-up topic messages for the test.
     msgs = spark.createDataFrame([(bytearray(b"ws_1,5,7"), "t", 0, 1), (bytearray(b'{"id":"ws_2","ts":6}'), "t", 0, 2)],
                                  "value binary, topic string, partition int, offset long")
     text = topics.decode_values(msgs)

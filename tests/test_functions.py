@@ -10,6 +10,7 @@ from eventweave.sources.files import parse_delimited
 
 
 def test_strict_json_objects(spark):
+    # Made-up lines, most of them deliberately malformed, for the test.
     cases = {
         '{"a":1}': True, ' {"a": [1, {"b": null}]}\t': True, '{"a":1} trailing': False,
         "{'a':1}": False, '[{"a":1}]': False, '{"a":1': False, "": False, '"x"': False,
@@ -58,6 +59,7 @@ def test_salted_row_key_and_sparse_attributes(spark):
 
 def test_parse_delimited_routes_bad_lines(spark):
     fields = [("id", "string", False), ("ts", "bigint", False), ("vc", "int", True)]
+    # Made-up sensor lines, some deliberately malformed, for the test.
     lines = ["a,1,2", "b,2,", "c,3,4,", "d,x,1", "e,4,y", "f,5", "g,6,7,8", ",7,8"]
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "n int, line string")
     good, bad = parse_delimited(df, "line", fields)

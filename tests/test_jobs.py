@@ -119,6 +119,7 @@ def test_late_rows_give_all_three_classes(spark, small):
 
 def test_wide_join_hour_bounds(spark):
     t = 1795478400000
+    # Made-up feed messages for the test.
     msgs = [
         {"table": "OrderMain", "id": 1, "user_id": 5, "province_id": 3, "create_time": t},
         {"table": "OrderDeatail", "id": 10, "order_id": 1, "sku_id": 7, "order_price": "1.50", "sku_num": 2,
@@ -136,6 +137,7 @@ def test_wide_join_hour_bounds(spark):
 
 
 def test_dimension_state_merges_fields(spark):
+    # Made-up change envelopes for the test.
     msgs = [
         {"database": "shop", "table": "coupon_info", "type": "insert", "ts": 1,
          "data": {"id": 4, "coupon_name": "A", "taken_count": 1}},
