@@ -48,13 +48,13 @@ def sliding_top_n(events: DataFrame, item: str, ts: str, size: int, slide: int,
     nth = top_n(halves, ["_k"], [F.col("_hk").desc()], n, "_r").where(F.col("_r") == n) \
         .select((F.col("_k") - 1).alias("_h"), F.col("_hk").alias("_theta"))
     keep = ub.join(nth, "_h", "left").where(F.col("_ub") >= F.coalesce("_theta", F.lit(0))).select(item, "_h")
-
+    # Windows of a kept group read the item's panes in half-blocks h .. h + 2. An item counted only
+    # partly in a group where it was pruned still cannot rank there: its count is below the threshold.
+    needed = keep.select(item, F.explode(F.sequence(F.col("_h"), F.col("_h") + 2)).alias("_k")).distinct()
+    kept = panes.withColumn("_k", F.floor(F.col("_p") * pane / half)).join(needed, [item, "_k"], "left_semi")
     start = F.col("_p") * pane
     lo, hi = F.floor((start - size) / slide) + 1, F.floor(start / slide)
-    groups = panes.withColumn("_h", F.explode(F.sequence(F.floor(lo * slide / half), F.floor(hi * slide / half))))
-    kept = groups.join(keep, [item, "_h"], "left_semi")
-    fanned = kept.withColumn("_w", F.explode(F.sequence(lo, hi))) \
-        .where(F.floor(F.col("_w") * slide / half) == F.col("_h"))
+    fanned = kept.withColumn("_w", F.explode(F.sequence(lo, hi)))
     counted = fanned.groupBy("_w", item).agg(F.sum("_c").alias(count))
     ranked = top_n(counted, ["_w"], [F.col(count).desc(), F.col(item)], n)
     return ranked.select(F.timestamp_seconds(F.col("_w") * slide + size).alias("window_end"), "rank", item, count)
