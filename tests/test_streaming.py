@@ -222,3 +222,46 @@ def test_hot_url_revisions_converge_to_batch_ranking(spark, small, scratch):
     want = logs.hot_urls_top5(spark, small)
     cols = ["window_end", "rank", "url", "hits"]
     assert _sorted(got, *cols) == _sorted(want, *cols)
+
+
+def test_time_bounded_left_stream_join_equals_batch(spark, scratch):
+    base = 1795478400
+    clicks = spark.createDataFrame([(1, base + 3600), (1, base + 7300), (2, base + 100), (3, base + 50)],
+                                   "ad_id long, ts long").select("ad_id", F.timestamp_seconds("ts").alias("click_time"))
+    imps = spark.createDataFrame([(1, base), (1, base + 3500), (1, base + 3601), (2, base + 200), (3, base + 50)],
+                                 "ad_id long, ts long").select("ad_id", F.timestamp_seconds("ts").alias("impression_time"))
+    clicks.write.parquet(f"{scratch}/c/a")
+    imps.write.parquet(f"{scratch}/i/a")
+    out = f"{scratch}/out"
+
+    def run():
+        c = replay.parquet_stream(spark, f"{scratch}/c", "ad_id long, click_time timestamp")
+        i = replay.parquet_stream(spark, f"{scratch}/i", "ad_id long, impression_time timestamp")
+        joined = jobs.join_within(c, i, "ad_id").select("c.ad_id", "click_time", "impression_time")
+        replay.run_available(joined, f"{scratch}/ckpt",
+                             lambda b, n: b.write.mode("overwrite").parquet(f"{out}/batch={n}"))
+
+    run()
+    # Made-up far-future click and impression that move both watermarks past every bound.
+    far = spark.createDataFrame([(99, 4102444800)], "ad_id long, ts long")
+    far.select("ad_id", F.timestamp_seconds("ts").alias("click_time")).write.parquet(f"{scratch}/c/b")
+    far.select("ad_id", F.timestamp_seconds("ts").alias("impression_time")).write.parquet(f"{scratch}/i/b")
+    run()
+    got = spark.read.parquet(out).where(F.col("ad_id") != 99)
+    cond = (clicks.ad_id == imps.ad_id) & imps.impression_time.between(
+        clicks.click_time - F.expr("INTERVAL 1 HOUR"), clicks.click_time)
+    want = clicks.join(imps, cond, "left").select(clicks.ad_id, "click_time", "impression_time")
+    assert _sorted(got, "ad_id", "click_time", "impression_time") == \
+        _sorted(want, "ad_id", "click_time", "impression_time")
+
+
+def test_sorted_window_counts_stream(spark, scratch):
+    base = 1795478400
+    rows = spark.createDataFrame([("a", base + 10), ("a", base + 200), ("b", base + 400)], "k string, ts long") \
+        .select("k", F.timestamp_seconds("ts").alias("t"))
+    rows.write.parquet(f"{scratch}/w")
+    s = replay.parquet_stream(spark, f"{scratch}/w", "k string, t timestamp")
+    replay.run_available(jobs.window_counts_sorted(s, ["k"], "t"), f"{scratch}/ckpt", "memory", mode="complete",
+                         name="sorted_windows_replay")
+    got = [(r["window"]["start"], r["k"], r["count"]) for r in spark.table("sorted_windows_replay").collect()]
+    assert got == sorted(got, key=lambda x: (x[0], x[1])) and sum(c for _, _, c in got) >= 3
