@@ -110,3 +110,17 @@ def read_text_table(spark: SparkSession, path: str, schema: str | StructType, se
         c = F.when(c.isin(*null_tokens), F.lit(None)).otherwise(c)
         cols.append(c.try_cast(f.dataType).alias(f.name))
     return raw.select(*cols)
+
+
+def register_text_table(spark: SparkSession, name: str, path: str, schema: str, sep: str = "\t",
+                        null_token: str = "\\N") -> DataFrame:
+    """Expose landed delimited files as a SQL view ``name`` over their folder.
+
+    The view reads the files where they lie (``USING csv`` with the separator
+    and null token), so new days landed under the folder appear in later
+    queries; the typed table is returned for DataFrame use.
+    """
+    escaped = null_token.replace("\\", "\\\\")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} ({schema}) USING csv "
+              f"OPTIONS (path '{path}', sep '{sep}', nullValue '{escaped}', header 'false')")
+    return spark.table(name)

@@ -250,3 +250,8 @@ def current_rankings(spark, path: str) -> DataFrame:
     r = spark.read.parquet(os.path.join(path, "rankings"))
     latest = r.groupBy("window_end").agg(F.max("batch").alias("batch"))
     return r.join(latest, ["window_end", "batch"]).drop("batch")
+
+
+def record_counter(df: DataFrame) -> DataFrame:
+    """Unkeyed count of all records so far (``complete`` mode); the checkpoint keeps it across restarts."""
+    return df.agg(F.count(F.lit(1)).alias("n"))

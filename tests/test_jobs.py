@@ -231,3 +231,31 @@ def test_custom_source_stream_equals_batch(spark, small, scratch):
     q.awaitTermination()
     replay = spark.table("rowgroup_replay")
     assert _sorted(replay, "offset", "id", "ts", "vc") == _sorted(batch, "offset", "id", "ts", "vc")
+
+
+def test_landed_text_table_as_sql_view(spark, small, scratch):
+    from eventweave.sources.files import register_text_table
+
+    tables = {"province": spark.read.parquet(f"{small}/province.parquet")}
+    ingestion.write_snapshot(ingestion.snapshot_lines(tables, ingestion.SNAPSHOT_DAY), scratch, ["province"])
+    view = register_text_table(spark, "province_landed", f"{scratch}/province", ingestion.PROVINCE_SCHEMA)
+    assert spark.sql("SELECT count(*) FROM province_landed").collect()[0][0] == 34
+    assert view.where("id IS NULL").count() == 0
+
+
+def test_record_counter_survives_restart(spark, small, scratch):
+    from eventweave.streaming import jobs, replay
+
+    r = spark.read.parquet(f"{small}/sensor_readings.parquet")
+    a, b = r.randomSplit([0.5, 0.5], seed=1)
+    a.write.parquet(f"{scratch}/r/a")
+    schema = "id string, ts long, vc int, offset long"
+    out = f"{scratch}/n"
+    for extra in [None, b]:
+        if extra is not None:
+            extra.write.parquet(f"{scratch}/r/b")
+        s = replay.parquet_stream(spark, f"{scratch}/r", schema)
+        replay.run_available(jobs.record_counter(s), f"{scratch}/ckpt",
+                             lambda df, i: df.write.mode("overwrite").parquet(f"{out}/batch={i}"), mode="complete")
+    latest = spark.read.parquet(out).orderBy(F.col("batch").desc()).first()
+    assert latest["n"] == r.count()
