@@ -221,6 +221,27 @@ def test_running_top3_and_no_drop_match_replay(spark, data_dir):
     got = sorted((r[0], r[1], tuple(r[2])) for r in sensors.running_top_k(df).collect())
     assert got == sorted(expected_top)
 
+    expected_alerts, cur, armed, prev = [], None, None, None
+    for sid, ts, vc, _ in rows:
+        if vc is None:
+            continue
+        if sid != cur:
+            if armed is not None:
+                expected_alerts.append((cur, armed, armed + 10))
+            cur, armed, prev = sid, None, None
+        if armed is not None and armed + 10 <= ts:
+            expected_alerts.append((cur, armed, armed + 10))
+            armed = None
+        if prev is not None and vc < prev:
+            armed = None
+        elif armed is None:
+            armed = ts
+        prev = vc
+    if armed is not None:
+        expected_alerts.append((cur, armed, armed + 10))
+    alerts = sorted(tuple(r) for r in sensors.no_drop_alerts(df).collect())
+    assert alerts == sorted(expected_alerts)
+
 
 def test_custom_source_stream_equals_batch(spark, small, scratch):
     batch = sensors.custom_partitioned_source(spark, small)
