@@ -6,8 +6,8 @@
   only then fan each pane out to the windows that contain it, so the fan-out
   works on aggregated rows instead of raw rows.
 * For few keys and very fine slides (one-hour windows every five seconds),
-  :func:`sliding_dense` uses prefix-sum differences over a pane grid instead
-  of any fan-out: work grows with the time span, not with rows x windows.
+  :func:`sliding_dense` takes running sums over change points and expands
+  each constant stretch into its windows: no per-row fan-out at all.
 
 All windows are epoch-aligned and half-open ``[start, end)``.
 """
@@ -80,32 +80,37 @@ def sliding(df: DataFrame, keys: Sequence[str], ts: str, size: int, slide: int,
 
 def sliding_dense(df: DataFrame, keys: Sequence[str], ts: str, size: int, slide: int,
                   name: str = "count") -> DataFrame:
-    """Row counts per key and sliding window via prefix-sum differences.
-
-    Counts per pane of ``gcd(size, slide)`` seconds are laid on a dense pane
-    grid per key; a running total ``C`` over the grid gives each window's
-    count as ``C(last pane) - C(pane before first)``. Work per key is the
-    number of panes in its time span, whatever the number of rows or windows
-    per row. Windows without rows are dropped.
+    """Row counts per key and sliding window from running sums over change points.
+
+    With panes of ``gcd(size, slide)`` seconds and ``n = size / pane``, a pane
+    holding ``c`` rows adds ``c`` to the count of windows ending at panes
+    ``p .. p + n - 1``: it is a ``+c`` change at pane ``p`` and a ``-c`` change at
+    ``p + n``. A running sum over a key's change points gives the count of the
+    window ending at each point, constant until the next point, and each
+    constant stretch is expanded straight into its output windows. The ordered
+    pass per key reads two rows per non-empty pane, so its size is bounded by
+    the key's time span however many rows or windows there are; windows
+    without rows are never produced.
     """
     pane = gcd(size, slide)
     n = size // pane
     counts = df.groupBy(*keys, F.floor(F.col(ts) / pane).alias("_pane")).agg(F.count(F.lit(1)).alias("_c"))
-    bounds = counts.groupBy(*keys).agg(F.min("_pane").alias("_lo"), F.max("_pane").alias("_hi"))
-    grid = bounds.select(*keys, F.explode(F.sequence(F.col("_lo") - (n - 1), F.col("_hi"))).alias("_pane"))
-    filled = grid.join(counts, on=[*keys, "_pane"], how="left").fillna(0, subset=["_c"])
-    w = (Window.partitionBy(*keys) if keys else Window).orderBy("_pane")
-    cum = filled.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    total = F.max("_cum").over(Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0)))
-    ahead = F.coalesce(F.lead("_cum", n - 1).over(w), total)
-    behind = F.coalesce(F.lag("_cum", 1).over(w), F.lit(0))
-    windows = cum.withColumn(name, ahead - behind)
-    start = F.col("_pane") * pane
-    windows = windows.where((F.col(name) > 0) & (F.pmod(start, F.lit(slide)) == 0))
-    return windows.select(
+    changes = counts.select(*keys, F.explode(F.array(
+        F.struct(F.col("_pane").alias("x"), F.col("_c").alias("d")),
+        F.struct((F.col("_pane") + n).alias("x"), (-F.col("_c")).alias("d")))).alias("_e"))
+    points = changes.groupBy(*keys, F.col("_e.x").alias("_x")).agg(F.sum("_e.d").alias("_d"))
+    w = (Window.partitionBy(*keys) if keys else Window).orderBy("_x")
+    runs = points.withColumns({
+        name: F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+        "_next": F.lead("_x").over(w)}).where(F.col(name) > 0)
+    # A window ending at pane e starts at pane e - n + 1; keep the starts that fall on the slide.
+    ends = F.sequence(F.col("_x"), F.col("_next") - 1)
+    starts = F.filter(F.transform(ends, lambda e: e - (n - 1)), lambda s: F.pmod(s * pane, F.lit(slide)) == 0)
+    out = runs.select(*keys, F.explode(starts).alias("_s"), name)
+    return out.select(
         *keys,
-        F.timestamp_seconds(start).alias("window_start"),
-        F.timestamp_seconds(start + size).alias("window_end"),
+        F.timestamp_seconds(F.col("_s") * pane).alias("window_start"),
+        F.timestamp_seconds(F.col("_s") * pane + size).alias("window_end"),
         F.col(name).cast("bigint").alias(name))
 
 
