@@ -51,7 +51,7 @@ def land_by_day(df: DataFrame, col: str = "line", tz: str = LOCAL_TZ) -> tuple[D
     """
     ts_text = jsonx.json_field_text(col, "$.ts")
     ok = jsonx.is_json_object(col) & jsonx.is_digits(ts_text)
-    landed = df.where(ok).select(local_day_millis(ts_text.cast("bigint"), tz).alias("dt"), col)
+    landed = df.where(ok).select(local_day_millis(ts_text.try_cast("bigint"), tz).alias("dt"), col)
     return landed, df.where(~ok)
 
 
@@ -87,7 +87,7 @@ def decode_app_log(df: DataFrame, col: str = "line") -> DataFrame:
         F.col("r.common.mid").alias("mid"), F.col("r.common.uid").alias("uid"),
         F.col("r.common.ch").alias("channel"), F.col("r.page.page_id").alias("page_id"),
         F.coalesce(F.col("r.err").startswith("{"), F.lit(False)).alias("has_error"),
-        F.when(jsonx.is_digits(ts), F.timestamp_millis(ts.cast("bigint"))).alias("event_time"))
+        F.when(jsonx.is_digits(ts), F.timestamp_millis(ts.try_cast("bigint"))).alias("event_time"))
 
 
 def app_log_decode(spark: SparkSession, root: str) -> DataFrame:
