@@ -733,59 +733,109 @@ def custom_partitioned_source(spark, root):
 
 # ---------------------------------------------------- keyed user process
 
-class KeyedState:
-    """Per-key state handed to a processor: one value, one list and one map."""
-
-    def __init__(self):
-        self.value = None
-        self.items: list = []
-        self.entries: dict = {}
-
-
 class LevelTracker:
     """Example keyed processor using value, list and map state.
 
     Per reading it emits the previous reading (value state), the last three
     readings including this one (list state) and how often this level has
     been seen so far (map state). Null readings pass with unchanged state.
+    ``merge`` combines the state after an earlier stretch of rows with the
+    state of a later stretch, which lets the batch form scan a busy key in
+    parallel chunks.
     """
 
     schema = "offset long, id string, prev_vc int, recent array<int>, level_seen long"
 
-    def process(self, key, row, state: KeyedState):
+    def initial(self) -> dict:
+        return {"prev": None, "recent": [], "levels": {}}
+
+    def process(self, key, row, state: dict):
         vc = row["vc"]
         if vc is None or pd.isna(vc):
-            return [(row["offset"], key, None if state.value is None else int(state.value), list(state.items), 0)]
+            return [(row["offset"], key, state["prev"], list(state["recent"]), 0)]
         vc = int(vc)
-        prev = state.value
-        state.value = vc
-        state.items = (state.items + [vc])[-3:]
-        state.entries[vc] = state.entries.get(vc, 0) + 1
-        return [(row["offset"], key, prev, list(state.items), state.entries[vc])]
-
-
-def keyed_process(df: DataFrame, key: str, order, processor) -> DataFrame:
+        prev = state["prev"]
+        state["prev"] = vc
+        state["recent"] = (state["recent"] + [vc])[-3:]
+        level = str(vc)
+        state["levels"][level] = state["levels"].get(level, 0) + 1
+        return [(row["offset"], key, prev, list(state["recent"]), state["levels"][level])]
+
+    def merge(self, earlier: dict, later: dict) -> dict:
+        levels = dict(earlier["levels"])
+        for level, n in later["levels"].items():
+            levels[level] = levels.get(level, 0) + n
+        return {"prev": later["prev"] if later["prev"] is not None else earlier["prev"],
+                "recent": (earlier["recent"] + later["recent"])[-3:], "levels": levels}
+
+
+def keyed_process(df: DataFrame, key: str, order, processor, chunk_seconds: int = 3600) -> DataFrame:
     """Run ``processor.process(key, row, state)`` over each key's rows in ``order``.
 
-    Keys are hash-partitioned and each partition is sorted by (key, order)
-    and replayed in Arrow batches, so a key's rows stream through one task in
-    order with only its (small) state in memory; nothing is grouped into one
-    frame. This is the batch twin of the streaming form, where Spark's state
-    store keeps the same state between micro-batches.
+    With a ``merge`` method the key is scanned in parallel chunks of
+    ``chunk_seconds`` of the first order column: each (key, chunk) is folded to
+    a summary state, summaries of earlier chunks are merged per key (one row
+    per chunk), and each chunk is replayed from its prefix state, so no key's
+    rows meet in one task. Without ``merge``, each key's rows stream through
+    one task in order from sorted partitions, with only its state in memory.
     """
-    order = list(order)
-    staged = df.withColumn(sequential.SEGMENT, F.struct(*[F.lit(0).alias(o) for o in order]))
+    import json
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out, state, records = [], None, pdf.to_dict("records")
-        for rec in records:
+    order = list(order)
+    names = [f.strip().split()[0] for f in processor.schema.split(",")]
+    if not hasattr(processor, "merge"):
+        staged = df.withColumn(sequential.SEGMENT, F.struct(*[F.lit(0).alias(o) for o in order]))
+
+        def run_whole(pdf: pd.DataFrame) -> pd.DataFrame:
+            out, state = [], None
+            for rec in pdf.to_dict("records"):
+                if rec["_reset"]:
+                    state = processor.initial()
+                out.extend(processor.process(rec[key], rec, state))
+            return pd.DataFrame(out, columns=names)
+
+        return sequential.apply_by_segment(staged, [key], order, run_whole, processor.schema)
+
+    chunked = df.withColumn("_chunk", F.floor(F.col(order[0]) / chunk_seconds))
+    seg = F.struct(F.col("_chunk").alias(order[0]), *[F.lit(0).alias(o) for o in order[1:]])
+    staged = chunked.withColumn(sequential.SEGMENT, seg)
+
+    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        out, state, current = [], None, None
+        for rec in pdf.to_dict("records"):
+            if rec["_reset"]:
+                if state is not None:
+                    out.append((current[0], current[1], json.dumps(state)))
+                state, current = processor.initial(), (rec[key], int(rec["_chunk"]))
+            processor.process(rec[key], rec, state)
+        if state is not None:
+            out.append((current[0], current[1], json.dumps(state)))
+        return pd.DataFrame(out, columns=[key, "_chunk", "_state"])
+
+    key_type = dict(df.dtypes)[key]
+    summaries = sequential.apply_by_segment(staged, [key], order, summarise,
+                                            f"{key} {key_type}, _chunk long, _state string")
+
+    def prefixes(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_chunk")
+        acc, out = processor.initial(), []
+        for k, c, st in zip(pdf[key].tolist(), pdf["_chunk"].tolist(), pdf["_state"].tolist()):
+            out.append((k, c, json.dumps(acc)))
+            acc = processor.merge(acc, json.loads(st))
+        return pd.DataFrame(out, columns=[key, "_chunk", "_prefix"])
+
+    prefix = summaries.groupBy(key).applyInPandas(prefixes, f"{key} {key_type}, _chunk long, _prefix string")
+    rows = staged.join(prefix, [key, "_chunk"])
+
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        out, state = [], None
+        for rec in pdf.to_dict("records"):
             if rec["_reset"]:
-                state = KeyedState()
+                state = json.loads(rec["_prefix"])
             out.extend(processor.process(rec[key], rec, state))
-        names = [f.strip().split()[0] for f in processor.schema.split(",")]
         return pd.DataFrame(out, columns=names)
 
-    return sequential.apply_by_segment(staged, [key], order, run, processor.schema)
+    return sequential.apply_by_segment(rows, [key], order, replay, processor.schema)
 
 
 def keyed_process_custom(spark, root):

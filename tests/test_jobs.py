@@ -280,3 +280,35 @@ def test_record_counter_survives_restart(spark, small, scratch):
                              lambda df, i: df.write.mode("overwrite").parquet(f"{out}/batch={i}"), mode="complete")
     latest = spark.read.parquet(out).orderBy(F.col("batch").desc()).first()
     assert latest["n"] == r.count()
+
+
+def test_keyed_processor_chunked_scan_equals_whole_key_replay(spark):
+    import random
+
+    rnd = random.Random(4)
+    rows = [("hot" if rnd.random() < 0.7 else "cold", rnd.randint(0, 5000), None if rnd.random() < 0.1 else
+             rnd.randint(0, 6), i) for i in range(800)]
+    df = spark.createDataFrame(rows, "id string, ts long, vc int, offset long")
+
+    class WholeKey:
+        """The same processor without ``merge``: replayed key by key in order."""
+
+        schema = sensors.LevelTracker.schema
+
+        def __init__(self):
+            self.inner = sensors.LevelTracker()
+
+        def initial(self):
+            return self.inner.initial()
+
+        def process(self, key, row, state):
+            return self.inner.process(key, row, state)
+
+    whole = WholeKey()
+    assert not hasattr(whole, "merge")
+    chunked = sensors.keyed_process(df, "id", ["ts", "offset"], sensors.LevelTracker(), chunk_seconds=97)
+    replayed = sensors.keyed_process(df, "id", ["ts", "offset"], whole)
+    cols = ["offset", "id", "prev_vc", "level_seen"]
+    assert _sorted(chunked, *cols) == _sorted(replayed, *cols)
+    as_text = [F.col("offset"), F.col("recent").cast("string")]
+    assert _sorted(chunked.select(*as_text), "offset", "recent") == _sorted(replayed.select(*as_text), "offset", "recent")
