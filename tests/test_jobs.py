@@ -312,3 +312,10 @@ def test_keyed_processor_chunked_scan_equals_whole_key_replay(spark):
     assert _sorted(chunked, *cols) == _sorted(replayed, *cols)
     as_text = [F.col("offset"), F.col("recent").cast("string")]
     assert _sorted(chunked.select(*as_text), "offset", "recent") == _sorted(replayed.select(*as_text), "offset", "recent")
+
+
+def test_offset_ranges_resolve_earliest_and_latest(spark, small):
+    feed = spark.read.parquet(f"{small}/order_feed.parquet")
+    got = orders.offset_range(feed, {0: ("earliest", 5), 3: (2, "latest")})
+    want = feed.where("(partition = 0 AND offset < 5) OR (partition = 3 AND offset >= 2)")
+    assert _sorted(got, "partition", "offset") == _sorted(want, "partition", "offset")
