@@ -265,3 +265,51 @@ def test_sorted_window_counts_stream(spark, scratch):
                          name="sorted_windows_replay")
     got = [(r["window"]["start"], r["k"], r["count"]) for r in spark.table("sorted_windows_replay").collect()]
     assert got == sorted(got, key=lambda x: (x[0], x[1])) and sum(c for _, _, c in got) >= 3
+
+
+def test_ordered_no_drop_stream_equals_batch(spark, small, scratch):
+    from eventweave.streaming import ordered
+
+    r = spark.read.parquet(f"{small}/sensor_readings.parquet")
+    src = f"{scratch}/r"
+    schema = _stage(r, f"{src}/a", 2, "offset")
+    out = f"{scratch}/alerts"
+
+    def run():
+        s = replay.parquet_stream(spark, src, schema)
+        replay.run_available(ordered.ordered_stream(s, ordered.NoDropRule(), delay="1 hour"), f"{scratch}/ckpt",
+                             lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}"))
+
+    run()
+    # A made-up far-future reading of another sensor moves the watermark past every pending timer.
+    spark.createDataFrame([("flush", 4102444800, 1, -1)], r.schema).write.parquet(f"{src}/b")
+    run()
+    got = spark.read.parquet(out).where(F.col("id") != "flush")
+    want = sensors.no_drop_alerts(r)
+    assert _sorted(got, "id", "armed_ts", "fire_ts") == _sorted(want, "id", "armed_ts", "fire_ts")
+
+
+def test_ordered_failure_bursts_stream_equals_batch(spark, small, scratch):
+    from eventweave.plans import logins
+    from eventweave.streaming import ordered
+
+    logs_df = spark.read.parquet(f"{small}/login_log.parquet").select("user_id", "event_type", "ts", "offset")
+    src = f"{scratch}/l"
+    schema = _stage(logs_df, f"{src}/a", 2, "offset")
+    out = f"{scratch}/bursts"
+    row_schema = "user_id long, event_type string, ts long, offset long"
+
+    def run():
+        s = replay.parquet_stream(spark, src, schema)
+        replay.run_available(ordered.ordered_stream(s, ordered.FailureBurstRule(), key="user_id", delay="1 hour",
+                                                    row_schema=row_schema),
+                             f"{scratch}/ckpt", lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}"))
+
+    run()
+    # A made-up far-future login of another user moves the watermark past every open period.
+    spark.createDataFrame([(-1, "success", 4102444800, -1)], logs_df.schema).write.parquet(f"{src}/b")
+    run()
+    got = spark.read.parquet(out)
+    want = logins.fail_bursts(logs_df)
+    cols = ["user_id", "first_ts", "last_ts", "fails"]
+    assert _sorted(got, *cols) == _sorted(want, *cols)
