@@ -109,6 +109,54 @@ class FailureBurstRule:
         return out
 
 
+class ClickCapRule:
+    """Per (user, ad) and local day: the ``limit``-th click raises one alert, reported when the day ends.
+
+    The report carries the alert time and the day's total clicks, so it is
+    final; the counter restarts at local midnight.
+    """
+
+    output = "user_id long, ad_id long, day date, alert_ts long, clicks long"
+
+    def __init__(self, limit: int = 100, offset_seconds: int = 8 * 3600):
+        self.limit, self.offset = limit, offset_seconds
+
+    def initial(self) -> dict:
+        return {"day": None, "count": 0, "alert": None}
+
+    def _day(self, ts: int) -> int:
+        return (ts + self.offset) // 86400
+
+    def timer(self, state: dict):
+        return None if state["day"] is None else (state["day"] + 1) * 86400 - self.offset
+
+    def _report(self, key, state: dict) -> list:
+        import datetime as dt
+
+        out = []
+        if state["alert"] is not None:
+            day = dt.date(1970, 1, 1) + dt.timedelta(days=state["day"])
+            out = [(key[0], key[1], day, state["alert"], state["count"])]
+        state.update(day=None, count=0, alert=None)
+        return out
+
+    def due(self, key, state: dict, now: int) -> list:
+        if state["day"] is not None and now >= (state["day"] + 1) * 86400 - self.offset:
+            return self._report(key, state)
+        return []
+
+    def step(self, key, state: dict, row: dict) -> list:
+        ts = int(row["ts"])
+        out = []
+        if state["day"] is not None and self._day(ts) != state["day"]:
+            out = self._report(key, state)
+        state["day"] = self._day(ts)
+        state["count"] += 1
+        if state["count"] == self.limit:
+            state["alert"] = ts
+        return out
+
+
 class OrderedProcessor(StatefulProcessor):
     """Buffers a key's rows until the watermark passes them and replays them in order through a rule."""
 
@@ -127,13 +175,14 @@ class OrderedProcessor(StatefulProcessor):
 
     def _release(self, key, extra: list, watermark_s: int) -> pd.DataFrame:
         held = [dict(zip(self.names, r)) for r in self.buffer.get()] if self.buffer.exists() else []
-        rows = sorted(held + extra, key=lambda r: tuple(r[o] for o in self.order))
+        rows = sorted(held + extra, key=lambda r: tuple((r[o] is not None, r[o]) for o in self.order))
         ready = [r for r in rows if r[self.order[0]] <= watermark_s]
         later = [r for r in rows if r[self.order[0]] > watermark_s]
         state, out = self._load(), []
+        k = key[0] if len(key) == 1 else tuple(key)
         for r in ready:
-            out.extend(self.rule.step(key[0], state, r))
-        out.extend(self.rule.due(key[0], state, watermark_s))
+            out.extend(self.rule.step(k, state, r))
+        out.extend(self.rule.due(k, state, watermark_s))
         self.state.update((json.dumps(state),))
         self.buffer.clear()
         if later:
@@ -157,9 +206,9 @@ class OrderedProcessor(StatefulProcessor):
         pass
 
 
-def ordered_stream(readings: DataFrame, rule, key: str = "id", delay: str = "1 minute",
-                   row_schema: str = "id string, ts long, vc int, offset long") -> DataFrame:
-    """Apply an ordered rule per key to a stream of rows with an epoch-seconds ``ts`` (append mode)."""
+def ordered_stream(readings: DataFrame, rule, key="id", delay: str = "1 minute",
+                   row_schema: str = "id string, ts long, vc int, offset long", order=("ts", "offset")) -> DataFrame:
+    """Apply an ordered rule per key (a column or a list) to a stream with an epoch-seconds ``ts`` (append mode)."""
     from pyspark import cloudpickle
 
     from eventweave.session import ship_package
@@ -171,5 +220,6 @@ def ordered_stream(readings: DataFrame, rule, key: str = "id", delay: str = "1 m
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     names = [f.strip().split()[0] for f in row_schema.split(",")]
     timed = readings.select(*names, F.timestamp_seconds("ts").alias("event_time")).withWatermark("event_time", delay)
-    return timed.groupBy(key).transformWithStateInPandas(
-        OrderedProcessor(rule, row_schema), rule.output, "Append", "EventTime")
+    keys = [key] if isinstance(key, str) else list(key)
+    return timed.groupBy(*keys).transformWithStateInPandas(
+        OrderedProcessor(rule, row_schema, order), rule.output, "Append", "EventTime")

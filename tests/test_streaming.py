@@ -313,3 +313,30 @@ def test_ordered_failure_bursts_stream_equals_batch(spark, small, scratch):
     want = logins.fail_bursts(logs_df)
     cols = ["user_id", "first_ts", "last_ts", "fails"]
     assert _sorted(got, *cols) == _sorted(want, *cols)
+
+
+def test_ordered_click_cap_stream_equals_batch(spark, small, scratch):
+    from eventweave.plans import ads
+    from eventweave.streaming import ordered
+
+    clicks = spark.read.parquet(f"{small}/ad_click_log.parquet")
+    src = f"{scratch}/c"
+    schema = _stage(clicks, f"{src}/a", 2, "ts")
+    out = f"{scratch}/alerts"
+    row_schema = "user_id long, ad_id long, province string, city string, ts long"
+
+    def run():
+        s = replay.parquet_stream(spark, src, schema)
+        rule = ordered.ClickCapRule()
+        replay.run_available(ordered.ordered_stream(s, rule, key=["user_id", "ad_id"], delay="1 hour",
+                                                    row_schema=row_schema, order=("ts", "province", "city")),
+                             f"{scratch}/ckpt", lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}"))
+
+    run()
+    # A made-up far-future click moves the watermark past every local day.
+    spark.createDataFrame([(-1, -1, "x", "y", 4102444800)], clicks.schema).write.parquet(f"{src}/b")
+    run()
+    got = spark.read.parquet(out)
+    want = ads.fraud_alerts(clicks).drop("before")
+    cols = ["user_id", "ad_id", "day", "alert_ts", "clicks"]
+    assert _sorted(got, *cols) == _sorted(want, *cols)
