@@ -157,6 +157,66 @@ class ClickCapRule:
         return out
 
 
+class JumpRule:
+    """Alerts when a reading differs from the key's previous non-null reading by more than ``threshold``."""
+
+    output = "offset long, id string, ts long, vc int, prev_vc int"
+
+    def __init__(self, threshold: int = 10):
+        self.threshold = threshold
+
+    def initial(self) -> dict:
+        return {"prev": None}
+
+    def timer(self, state: dict):
+        return None
+
+    def due(self, key, state: dict, now: int) -> list:
+        return []
+
+    def step(self, key, state: dict, row: dict) -> list:
+        vc = row["vc"]
+        if vc is None or pd.isna(vc):
+            return []
+        vc, prev = int(vc), state["prev"]
+        state["prev"] = vc
+        if prev is not None and abs(vc - prev) > self.threshold:
+            return [(int(row["offset"]), key, int(row["ts"]), vc, prev)]
+        return []
+
+
+class TimerRule:
+    """Passes each row on and fires one timer event per key ``after`` seconds past each row's time.
+
+    Pending timer times are a set, so equal key and time fire once.
+    """
+
+    output = "kind string, id string, ts long, vc int, offset long"
+
+    def __init__(self, after: int = 5):
+        self.after = after
+
+    def initial(self) -> dict:
+        return {"pending": []}
+
+    def timer(self, state: dict):
+        return min(state["pending"]) if state["pending"] else None
+
+    def due(self, key, state: dict, now: int) -> list:
+        fired = sorted(t for t in state["pending"] if t <= now)
+        state["pending"] = [t for t in state["pending"] if t > now]
+        return [("timer", key, t, None, None) for t in fired]
+
+    def step(self, key, state: dict, row: dict) -> list:
+        ts = int(row["ts"])
+        out = self.due(key, state, ts - 1)
+        if ts + self.after not in state["pending"]:
+            state["pending"].append(ts + self.after)
+        vc = row["vc"]
+        out.append(("row", key, ts, None if vc is None or pd.isna(vc) else int(vc), int(row["offset"])))
+        return out
+
+
 class OrderedProcessor(StatefulProcessor):
     """Buffers a key's rows until the watermark passes them and replays them in order through a rule."""
 

@@ -340,3 +340,29 @@ def test_ordered_click_cap_stream_equals_batch(spark, small, scratch):
     want = ads.fraud_alerts(clicks).drop("before")
     cols = ["user_id", "ad_id", "day", "alert_ts", "clicks"]
     assert _sorted(got, *cols) == _sorted(want, *cols)
+
+
+def test_ordered_jump_and_timer_streams_equal_batch(spark, small, scratch):
+    from eventweave.streaming import ordered
+
+    r = spark.read.parquet(f"{small}/sensor_readings.parquet")
+    src = f"{scratch}/r"
+    schema = _stage(r, f"{src}/a", 2, "offset")
+    # A made-up far-future reading of another sensor, added later, releases every buffered row and timer.
+    flush = spark.createDataFrame([("flush", 4102444800, 1, -1)], r.schema)
+    for name, rule, want, cols in [
+        ("jump", ordered.JumpRule(), sensors.jump_alerts(r), ["offset", "id", "ts", "vc", "prev_vc"]),
+        ("timer", ordered.TimerRule(), sensors.timer_events(r), ["kind", "id", "ts", "vc", "offset"]),
+    ]:
+        out = f"{scratch}/{name}"
+
+        def run():
+            s = replay.parquet_stream(spark, src, schema)
+            replay.run_available(ordered.ordered_stream(s, rule, delay="1 hour"), f"{scratch}/ckpt_{name}",
+                                 lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}"))
+
+        run()
+        flush.write.mode("overwrite").parquet(f"{src}/flush")
+        run()
+        got = spark.read.parquet(out).where(F.col("id") != "flush")
+        assert _sorted(got, *cols) == _sorted(want, *cols)
