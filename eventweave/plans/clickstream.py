@@ -109,7 +109,7 @@ def page_views_hourly_salted(spark: SparkSession, root: str) -> DataFrame:
     return salted_hourly_views(read_table(spark, root, "user_behavior"))
 
 
-PAGE_VIEWS_HOURLY_SQL = """
+PAGE_VIEWS_HOURLY_SQL = PAGE_VIEWS_HOURLY_SALTED_SQL = """
 SELECT make_timestamp(h * 3600 * 1000000) AS window_start,
        make_timestamp((h + 1) * 3600 * 1000000) AS window_end, count(*) AS pv
 FROM (SELECT floor(ts / 3600)::BIGINT AS h FROM user_behavior

@@ -988,3 +988,7 @@ SELECT "offset", id,
        CASE WHEN vc IS NULL THEN 0 ELSE count(*) OVER (PARTITION BY id, vc ORDER BY ts, "offset"
                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS level_seen
 FROM sensor_readings'''
+SENSOR_RUNNING_TOP3_SQL = f'''
+SELECT "offset", id,
+       coalesce(list_slice(list_reverse_sort(list(vc) FILTER (WHERE vc IS NOT NULL) OVER w), 1, 3), []::INTEGER[]) AS top3
+FROM sensor_readings {_W}'''
