@@ -86,9 +86,9 @@ def province_sliding_clicks(clicks: DataFrame, size: int = 3600, slide: int = 5,
                             limit: int = 100, tz: str = BUSINESS_TZ) -> DataFrame:
     """Sliding click counts per province over clicks that pass the fraud filter.
 
-    Uses prefix-sum differences on a pane grid per province: a one-hour
-    window every five seconds would otherwise copy each click into 720
-    windows.
+    Counts come from running sums over change points per province (a pane
+    enters 720 windows and leaves them again), so no click or pane count is
+    copied into each of its 720 windows.
     """
     ok = passing_clicks(clicks, limit, tz).select(normalized("province").alias("province"), "ts")
     counted = windows.sliding_dense(ok, ["province"], "ts", size, slide, "clicks")
