@@ -217,12 +217,74 @@ class TimerRule:
         return out
 
 
+class LeftJoinChangelogRule:
+    """Payments left-joined to receipts of the same transaction, as a retract stream.
+
+    Input rows are a tagged union (``kind`` ``pay`` or ``receipt``). A payment
+    emits a padded ``+`` row; the first receipt it meets withdraws that row
+    (``-``) and every receipt adds a pair (``+``). Keys idle for ``ttl``
+    seconds of event time drop their state, which bounds it.
+    """
+
+    output = ("op string, at long, tx_id string, order_id long, pay_ts long, receipt_ts long, "
+              "pay_channel string")
+
+    def __init__(self, ttl: int = 86400):
+        self.ttl = ttl
+
+    def initial(self) -> dict:
+        return {"pays": [], "receipts": [], "last": None}
+
+    def timer(self, state: dict):
+        return None if state["last"] is None else state["last"] + self.ttl
+
+    def due(self, key, state: dict, now: int) -> list:
+        if state["last"] is not None and now >= state["last"] + self.ttl:
+            state.update(pays=[], receipts=[], last=None)
+        return []
+
+    def step(self, key, state: dict, row: dict) -> list:
+        ts = int(row["ts"])
+        out = self.due(key, state, ts)
+        state["last"] = ts
+        if row["kind"] == "pay":
+            pay = {"order_id": row["order_id"], "ts": ts, "paired": False}
+            out.append(("+", ts, key, pay["order_id"], ts, None, None))
+            for r in state["receipts"]:
+                if not pay["paired"]:
+                    out.append(("-", ts, key, pay["order_id"], ts, None, None))
+                    pay["paired"] = True
+                out.append(("+", ts, key, pay["order_id"], ts, r["ts"], r["channel"]))
+            state["pays"].append(pay)
+        else:
+            rec = {"ts": ts, "channel": row["pay_channel"]}
+            for pay in state["pays"]:
+                if not pay["paired"]:
+                    out.append(("-", ts, key, pay["order_id"], pay["ts"], None, None))
+                    pay["paired"] = True
+                out.append(("+", ts, key, pay["order_id"], pay["ts"], ts, rec["channel"]))
+            state["receipts"].append(rec)
+        return out
+
+
+def payment_receipt_union(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Payments and receipts as one tagged stream keyed by tx_id (input of the changelog rule)."""
+    pays = order_events.where((F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != "")) \
+        .select("tx_id", F.lit("pay").alias("kind"), "order_id", "ts", F.lit(None).cast("string").alias("pay_channel"))
+    recs = receipts.select("tx_id", F.lit("receipt").alias("kind"), F.lit(None).cast("bigint").alias("order_id"),
+                           "ts", "pay_channel")
+    return pays.unionByName(recs)
+
+
 class OrderedProcessor(StatefulProcessor):
     """Buffers a key's rows until the watermark passes them and replays them in order through a rule."""
 
     def __init__(self, rule, row_schema: str, order=("ts", "offset")):
         self.rule, self.row_schema, self.order = rule, row_schema, list(order)
-        self.names = [f.strip().split()[0] for f in row_schema.split(",")]
+        fields = [f.strip().split() for f in row_schema.split(",")]
+        self.names = [f[0] for f in fields]
+        numeric = {"long", "bigint", "int", "integer", "short", "smallint", "tinyint", "byte"}
+        self.casts = [int if f[1].lower() in numeric else (lambda v: v) for f in fields]
         self.out_names = [f.strip().split()[0] for f in rule.output.split(",")]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -255,7 +317,7 @@ class OrderedProcessor(StatefulProcessor):
         return pd.DataFrame(out, columns=self.out_names)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        extra = [dict(zip(self.names, (None if pd.isna(v) else v for v in rec)))
+        extra = [dict(zip(self.names, (None if pd.isna(v) else cast(v) for v, cast in zip(rec, self.casts))))
                  for frame in rows for rec in frame[self.names].itertuples(index=False, name=None)]
         yield self._release(key, extra, timerValues.getCurrentWatermarkInMs() // 1000)
 

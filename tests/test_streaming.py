@@ -9,7 +9,7 @@ from eventweave.streaming import jobs, replay
 
 
 def _sorted(df, *cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
 def _stage(df, folder, parts, order):
@@ -366,3 +366,33 @@ def test_ordered_jump_and_timer_streams_equal_batch(spark, small, scratch):
         run()
         got = spark.read.parquet(out).where(F.col("id") != "flush")
         assert _sorted(got, *cols) == _sorted(want, *cols)
+
+
+def test_left_join_changelog_stream_equals_batch(spark, small, scratch):
+    from eventweave.plans import payments
+    from eventweave.streaming import ordered
+
+    o = spark.read.parquet(f"{small}/order_log.parquet")
+    r = spark.read.parquet(f"{small}/receipt_log.parquet")
+    union = ordered.payment_receipt_union(o, r)
+    src = f"{scratch}/u"
+    schema = _stage(union, f"{src}/a", 2, "ts")
+    row_schema = "tx_id string, kind string, order_id long, ts long, pay_channel string"
+    out = f"{scratch}/log"
+
+    def run():
+        s = replay.parquet_stream(spark, src, schema)
+        rule = ordered.LeftJoinChangelogRule(ttl=30 * 86400)
+        replay.run_available(ordered.ordered_stream(s, rule, key="tx_id", delay="1 hour", row_schema=row_schema,
+                                                    order=("ts", "kind")),
+                             f"{scratch}/ckpt", lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}"))
+
+    run()
+    # A made-up far-future receipt of another transaction releases every buffered event.
+    spark.createDataFrame([("flush", "receipt", None, 4102444800, "card")], union.schema) \
+        .write.parquet(f"{src}/b")
+    run()
+    got = spark.read.parquet(out).where(F.col("tx_id") != "flush")
+    want = payments.left_join_changelog(o, r)
+    cols = ["op", "at", "tx_id", "order_id", "pay_ts", "receipt_ts", "pay_channel"]
+    assert _sorted(got, *cols) == _sorted(want, *cols)
