@@ -396,3 +396,21 @@ def test_left_join_changelog_stream_equals_batch(spark, small, scratch):
     want = payments.left_join_changelog(o, r)
     cols = ["op", "at", "tx_id", "order_id", "pay_ts", "receipt_ts", "pay_channel"]
     assert _sorted(got, *cols) == _sorted(want, *cols)
+
+
+def test_aggregate_jobs_run_unchanged_on_streams(spark, small, scratch):
+    from eventweave.plans import ads
+
+    cases = [
+        ("marketing_log", ads.channel_counts, ["channel", "behavior", "events"]),
+        ("sensor_readings", sensors.filtered_aggregate, ["id", "cnt", "vc_sum"]),
+        ("user_behavior", clickstream.hourly_views, ["window_start", "window_end", "pv"]),
+    ]
+    for table, job, cols in cases:
+        df = spark.read.parquet(f"{small}/{table}.parquet")
+        src = f"{scratch}/{table}"
+        schema = _stage(df, src, 2, df.columns[0])
+        stream = replay.parquet_stream(spark, src, schema, max_files_per_trigger=1)
+        replay.run_available(job(stream), f"{scratch}/ckpt_{table}", "memory", mode="complete",
+                             name=f"{table}_agg_replay")
+        assert _sorted(spark.table(f"{table}_agg_replay"), *cols) == _sorted(job(df), *cols)
