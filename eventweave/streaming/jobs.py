@@ -255,3 +255,16 @@ def current_rankings(spark, path: str) -> DataFrame:
 def record_counter(df: DataFrame) -> DataFrame:
     """Unkeyed count of all records so far (``complete`` mode); the checkpoint keeps it across restarts."""
     return df.agg(F.count(F.lit(1)).alias("n"))
+
+
+def sensor_sessions(readings: DataFrame, gap: int = 5, delay: str = "1 minute") -> DataFrame:
+    """Per-sensor bursts of activity as a stream (``append`` mode): a session closes after ``gap`` seconds.
+
+    Spark's session windows merge rows exactly ``gap`` apart and end ``gap``
+    seconds after the last row, as the batch job does.
+    """
+    timed = with_event_time(readings, "ts", delay=delay)
+    out = timed.groupBy("id", F.session_window("event_time", f"{gap} seconds").alias("s")).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("vc").cast("bigint").alias("vc_sum"))
+    return out.select("id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+                      "readings", "vc_sum")

@@ -414,3 +414,23 @@ def test_aggregate_jobs_run_unchanged_on_streams(spark, small, scratch):
         replay.run_available(job(stream), f"{scratch}/ckpt_{table}", "memory", mode="complete",
                              name=f"{table}_agg_replay")
         assert _sorted(spark.table(f"{table}_agg_replay"), *cols) == _sorted(job(df), *cols)
+
+
+def test_session_stream_equals_batch(spark, small, scratch):
+    r = spark.read.parquet(f"{small}/sensor_readings.parquet")
+    src = f"{scratch}/r"
+    schema = _stage(r, f"{src}/a", 2, "offset")
+    out = f"{scratch}/sessions"
+
+    def run():
+        s = replay.parquet_stream(spark, src, schema)
+        replay.run_available(jobs.sensor_sessions(s, delay="1 hour"), f"{scratch}/ckpt",
+                             lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}"))
+
+    run()
+    # A made-up far-future reading of another sensor closes every session.
+    spark.createDataFrame([("flush", 4102444800, 1, -1)], r.schema).write.parquet(f"{src}/b")
+    run()
+    got = spark.read.parquet(out).where(F.col("id") != "flush")
+    cols = ["id", "session_start", "session_end", "readings", "vc_sum"]
+    assert _sorted(got, *cols) == _sorted(sensors.session_sums(r), *cols)
