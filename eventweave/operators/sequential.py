@@ -8,7 +8,9 @@ longer than the rule's horizon, a drop in a level). The rows between reset
 points form short *segments*, found with the skew-safe scans in
 :mod:`eventweave.operators.scan`, and only one segment at a time is handed to
 a pandas function. Segment size is bounded by the rule's horizon and the
-event rate, not by the size of the key.
+event rate, not by the size of the key. :func:`run_by_segment` goes further
+and keeps only one Arrow batch in memory, with the rule's state carried from
+batch to batch, so even a long segment is never held whole.
 """
 
 from __future__ import annotations
@@ -84,3 +86,43 @@ def apply_by_segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], f
                 yield out
 
     return parted.mapInPandas(per_partition, schema)
+
+
+def run_by_segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], make_runner, schema: str) -> DataFrame:
+    """Replay rows in segment order through a stateful runner, one Arrow batch at a time.
+
+    Like :func:`apply_by_segment`, but segments are never held back: each
+    batch goes to the runner as it comes, with ``_reset`` marking segment
+    starts (also across batch boundaries), so memory stays at one batch
+    however long a segment is. ``make_runner()`` is called once per partition
+    and returns an object with ``feed(frame) -> frame`` (rows in order; the
+    runner keeps its state between calls) and ``finish() -> frame`` (flush at
+    the end of the partition).
+    """
+    ship_package(df.sparkSession)
+    order = list(order)
+    seg_cols = [f"_seg_{o}" for o in order]
+    flat = df.select("*", *[F.col(f"{SEGMENT}.{o}").alias(c) for o, c in zip(order, seg_cols)]).drop(SEGMENT)
+    ident = [*keys, *seg_cols]
+    parted = flat.repartition(*ident).sortWithinPartitions(*ident, *order)
+
+    def per_partition(batches):
+        runner, last = make_runner(), None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            key = pdf[ident]
+            start = (key != key.shift()).any(axis=1).to_numpy()
+            first = tuple(key.iloc[0].tolist())
+            start[0] = last is None or first != last
+            last = tuple(key.iloc[-1].tolist())
+            pdf = pdf.copy()
+            pdf["_reset"] = start
+            out = runner.feed(pdf)
+            if out is not None and len(out):
+                yield out
+        out = runner.finish()
+        if out is not None and len(out):
+            yield out
+
+    return parted.mapInPandas(per_partition, schema)

@@ -76,31 +76,41 @@ FROM r WHERE fail AND pfail AND ts - pts < 5
 BURST_SCHEMA = "user_id long, first_ts long, last_ts long, fails long"
 
 
-def _burst_runner(horizon: int, min_count: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out, open_, first, last, count, user = [], False, 0, 0, 0, 0
+class _BurstRunner:
+    """Replays failure periods row by row; state survives between batches of one partition."""
+
+    def __init__(self, horizon: int, min_count: int):
+        self.horizon, self.min_count = horizon, min_count
+        self.open, self.first, self.last, self.count, self.user = False, 0, 0, 0, 0
+
+    def _close(self, out: list) -> None:
+        if self.open and self.count >= self.min_count:
+            out.append((self.user, self.first, self.last, self.count))
+        self.open = False
+
+    def feed(self, pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
         rows = zip(pdf["_reset"].tolist(), pdf["user_id"].tolist(), pdf["ts"].tolist(), pdf["fail"].tolist())
         for reset, uid, ts, fail in rows:
             if reset:
-                if open_ and count >= min_count:
-                    out.append((user, first, last, count))
-                open_, user = False, uid
-            if open_:
-                if ts <= first + horizon:
+                self._close(out)
+                self.user = uid
+            if self.open:
+                if ts <= self.first + self.horizon:
                     if fail:
-                        count, last = count + 1, ts
+                        self.count, self.last = self.count + 1, ts
                     else:
-                        open_ = False
+                        self.open = False
                     continue
-                if count >= min_count:
-                    out.append((user, first, last, count))
-                open_ = False
+                self._close(out)
             if fail:
-                open_, first, last, count = True, ts, ts, 1
-        if open_ and count >= min_count:
-            out.append((user, first, last, count))
+                self.open, self.first, self.last, self.count = True, ts, ts, 1
+        return pd.DataFrame(out, columns=["user_id", "first_ts", "last_ts", "fails"])
+
+    def finish(self) -> pd.DataFrame:
+        out: list = []
+        self._close(out)
         return pd.DataFrame(out, columns=["user_id", "first_ts", "last_ts", "fails"])
-    return run
 
 
 def fail_bursts(logins: DataFrame, horizon: int = 2, min_count: int = 2) -> DataFrame:
@@ -116,8 +126,8 @@ def fail_bursts(logins: DataFrame, horizon: int = 2, min_count: int = 2) -> Data
     tagged = sequential.segments(
         rows, ["user_id"], ["ts", "offset"], scan.hour_chunk("ts"), ["fail", "ts"],
         lambda prev: (~prev["fail"]) | (F.col("ts") - prev["ts"] > horizon))
-    return sequential.apply_by_segment(tagged, ["user_id"], ["ts", "offset"], _burst_runner(horizon, min_count),
-                                       BURST_SCHEMA)
+    return sequential.run_by_segment(tagged, ["user_id"], ["ts", "offset"],
+                                     lambda: _BurstRunner(horizon, min_count), BURST_SCHEMA)
 
 
 def login_fail_bursts(spark: SparkSession, root: str) -> DataFrame:

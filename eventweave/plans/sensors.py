@@ -305,26 +305,36 @@ def sensor_jump_alerts(spark, root):
 NO_DROP_SCHEMA = "id string, armed_ts long, fire_ts long"
 
 
-def _no_drop_runner(duration: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out, armed, key = [], None, None
+class _NoDropRunner:
+    """Replays the arm / drop / fire rule row by row; state survives between batches of one partition."""
+
+    def __init__(self, duration: int):
+        self.duration, self.armed, self.key = duration, None, None
+
+    def _fire(self, out: list) -> None:
+        if self.armed is not None:
+            out.append((self.key, self.armed, self.armed + self.duration))
+        self.armed = None
+
+    def feed(self, pdf: pd.DataFrame) -> pd.DataFrame:
+        out: list = []
         rows = zip(pdf["_reset"].tolist(), pdf["id"].tolist(), pdf["ts"].tolist(), pdf["_drop"].tolist())
         for reset, sid, ts, drop in rows:
             if reset:
-                if armed is not None:
-                    out.append((key, armed, armed + duration))
-                armed, key = None, sid
-            if armed is not None and armed + duration <= ts:
-                out.append((key, armed, armed + duration))
-                armed = None
+                self._fire(out)
+                self.key = sid
+            if self.armed is not None and self.armed + self.duration <= ts:
+                self._fire(out)
             if drop:
-                armed = None
-            elif armed is None:
-                armed = ts
-        if armed is not None:
-            out.append((key, armed, armed + duration))
+                self.armed = None
+            elif self.armed is None:
+                self.armed = ts
+        return pd.DataFrame(out, columns=["id", "armed_ts", "fire_ts"])
+
+    def finish(self) -> pd.DataFrame:
+        out: list = []
+        self._fire(out)
         return pd.DataFrame(out, columns=["id", "armed_ts", "fire_ts"])
-    return run
 
 
 def no_drop_alerts(df: DataFrame, duration: int = 10) -> DataFrame:
@@ -341,8 +351,8 @@ def no_drop_alerts(df: DataFrame, duration: int = 10) -> DataFrame:
     rows = rows.withColumn("_drop", F.coalesce(F.col("vc") < F.col("_p.vc"), F.lit(False))).drop("_p")
     tagged = sequential.segments(rows, KEY, ORDER, _chunk(), ["_drop", "ts"],
                                  lambda prev: prev["_drop"] | (F.col("ts") - prev["ts"] >= duration))
-    return sequential.apply_by_segment(tagged.select("id", "ts", "offset", "_drop", sequential.SEGMENT),
-                                       KEY, ORDER, _no_drop_runner(duration), NO_DROP_SCHEMA)
+    return sequential.run_by_segment(tagged.select("id", "ts", "offset", "_drop", sequential.SEGMENT),
+                                     KEY, ORDER, lambda: _NoDropRunner(duration), NO_DROP_SCHEMA)
 
 
 def sensor_no_drop_alerts(spark, root):
@@ -450,28 +460,35 @@ def sensor_dedup_key_time(spark, root):
 TOPK_SCHEMA = "offset long, id string, top3 array<int>"
 
 
-def _topk_runner(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+class _TopKRunner:
+    """Keeps a ``k``-slot heap per chunk, seeded from the chunk's prefix; survives batch boundaries."""
+
+    def __init__(self, k: int):
+        self.k, self.heap = k, []
+
+    def _push(self, item) -> None:
+        heapq.heappush(self.heap, item)
+        if len(self.heap) > self.k:
+            heapq.heappop(self.heap)
+
+    def feed(self, pdf: pd.DataFrame) -> pd.DataFrame:
         out_off, out_id, out_top = [], [], []
-        heap: list = []
         rows = zip(pdf["_reset"].tolist(), pdf["offset"].tolist(), pdf["id"].tolist(), pdf["vc"].tolist(),
                    pdf["_prefix"].tolist(), pdf["_seq"].tolist())
         for reset, off, sid, vc, prefix, seq in rows:
             if reset:
-                heap = []
+                self.heap = []
                 for i, v in enumerate(prefix if prefix is not None else []):
-                    heapq.heappush(heap, (int(v), -i))
-                    if len(heap) > k:
-                        heapq.heappop(heap)
+                    self._push((int(v), -i))
             if vc is not None and not pd.isna(vc):
-                heapq.heappush(heap, (int(vc), -int(seq)))
-                if len(heap) > k:
-                    heapq.heappop(heap)
+                self._push((int(vc), -int(seq)))
             out_off.append(off)
             out_id.append(sid)
-            out_top.append([v for v, _ in sorted(heap, reverse=True)])
+            out_top.append([v for v, _ in sorted(self.heap, reverse=True)])
         return pd.DataFrame({"offset": out_off, "id": out_id, "top3": out_top})
-    return run
+
+    def finish(self) -> None:
+        return None
 
 
 def running_top_k(df: DataFrame, k: int = 3) -> DataFrame:
@@ -504,9 +521,8 @@ def running_top_k(df: DataFrame, k: int = 3) -> DataFrame:
     rows = staged.join(prefix, ["id", "_c"], "left")
     rows = rows.withColumn(sequential.SEGMENT, F.struct(F.col("_c").alias("ts"), F.lit(0).alias("offset"))) \
         .withColumn("_seq", F.col("offset"))
-    return sequential.apply_by_segment(rows.select("id", "ts", "vc", "offset", "_prefix", "_seq",
-                                                   sequential.SEGMENT),
-                                       KEY, ORDER, _topk_runner(k), TOPK_SCHEMA)
+    return sequential.run_by_segment(rows.select("id", "ts", "vc", "offset", "_prefix", "_seq", sequential.SEGMENT),
+                                     KEY, ORDER, lambda: _TopKRunner(k), TOPK_SCHEMA)
 
 
 def sensor_running_top3(spark, root):
@@ -783,38 +799,60 @@ def keyed_process(df: DataFrame, key: str, order, processor, chunk_seconds: int
 
     order = list(order)
     names = [f.strip().split()[0] for f in processor.schema.split(",")]
-    if not hasattr(processor, "merge"):
-        staged = df.withColumn(sequential.SEGMENT, F.struct(*[F.lit(0).alias(o) for o in order]))
+    class Replay:
+        """Feeds rows to the processor in order; the state starts fresh, or from a prefix, per segment."""
 
-        def run_whole(pdf: pd.DataFrame) -> pd.DataFrame:
-            out, state = [], None
+        def __init__(self, start):
+            self.start, self.state = start, None
+
+        def feed(self, pdf: pd.DataFrame) -> pd.DataFrame:
+            out = []
             for rec in pdf.to_dict("records"):
                 if rec["_reset"]:
-                    state = processor.initial()
-                out.extend(processor.process(rec[key], rec, state))
+                    self.state = self.start(rec)
+                out.extend(processor.process(rec[key], rec, self.state))
             return pd.DataFrame(out, columns=names)
 
-        return sequential.apply_by_segment(staged, [key], order, run_whole, processor.schema)
+        def finish(self) -> None:
+            return None
+
+    if not hasattr(processor, "merge"):
+        staged = df.withColumn(sequential.SEGMENT, F.struct(*[F.lit(0).alias(o) for o in order]))
+        return sequential.run_by_segment(staged, [key], order, lambda: Replay(lambda rec: processor.initial()),
+                                         processor.schema)
 
     chunked = df.withColumn("_chunk", F.floor(F.col(order[0]) / chunk_seconds))
     seg = F.struct(F.col("_chunk").alias(order[0]), *[F.lit(0).alias(o) for o in order[1:]])
     staged = chunked.withColumn(sequential.SEGMENT, seg)
 
-    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
-        out, state, current = [], None, None
-        for rec in pdf.to_dict("records"):
-            if rec["_reset"]:
-                if state is not None:
-                    out.append((current[0], current[1], json.dumps(state)))
-                state, current = processor.initial(), (rec[key], int(rec["_chunk"]))
-            processor.process(rec[key], rec, state)
-        if state is not None:
-            out.append((current[0], current[1], json.dumps(state)))
-        return pd.DataFrame(out, columns=[key, "_chunk", "_state"])
+    class Summarise:
+        """Folds each (key, chunk) to its final state, emitted when the chunk ends."""
+
+        def __init__(self):
+            self.state, self.current = None, None
+
+        def _emit(self, out: list) -> None:
+            if self.state is not None:
+                out.append((self.current[0], self.current[1], json.dumps(self.state)))
+
+        def feed(self, pdf: pd.DataFrame) -> pd.DataFrame:
+            out: list = []
+            for rec in pdf.to_dict("records"):
+                if rec["_reset"]:
+                    self._emit(out)
+                    self.state, self.current = processor.initial(), (rec[key], int(rec["_chunk"]))
+                processor.process(rec[key], rec, self.state)
+            return pd.DataFrame(out, columns=[key, "_chunk", "_state"])
+
+        def finish(self) -> pd.DataFrame:
+            out: list = []
+            self._emit(out)
+            self.state = None
+            return pd.DataFrame(out, columns=[key, "_chunk", "_state"])
 
     key_type = dict(df.dtypes)[key]
-    summaries = sequential.apply_by_segment(staged, [key], order, summarise,
-                                            f"{key} {key_type}, _chunk long, _state string")
+    summaries = sequential.run_by_segment(staged, [key], order, Summarise,
+                                          f"{key} {key_type}, _chunk long, _state string")
 
     def prefixes(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_chunk")
@@ -826,16 +864,8 @@ def keyed_process(df: DataFrame, key: str, order, processor, chunk_seconds: int
 
     prefix = summaries.groupBy(key).applyInPandas(prefixes, f"{key} {key_type}, _chunk long, _prefix string")
     rows = staged.join(prefix, [key, "_chunk"])
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        out, state = [], None
-        for rec in pdf.to_dict("records"):
-            if rec["_reset"]:
-                state = json.loads(rec["_prefix"])
-            out.extend(processor.process(rec[key], rec, state))
-        return pd.DataFrame(out, columns=names)
-
-    return sequential.apply_by_segment(rows, [key], order, replay, processor.schema)
+    return sequential.run_by_segment(rows, [key], order, lambda: Replay(lambda rec: json.loads(rec["_prefix"])),
+                                     processor.schema)
 
 
 def keyed_process_custom(spark, root):

@@ -319,3 +319,27 @@ def test_offset_ranges_resolve_earliest_and_latest(spark, small):
     got = orders.offset_range(feed, {0: ("earliest", 5), 3: (2, "latest")})
     want = feed.where("(partition = 0 AND offset < 5) OR (partition = 3 AND offset >= 2)")
     assert _sorted(got, "partition", "offset") == _sorted(want, "partition", "offset")
+
+
+def test_sequential_runners_carry_state_across_small_batches(spark, data_dir):
+    from eventweave.plans import logins
+
+    root = f"{data_dir}/odd"
+    readings = spark.read.parquet(f"{root}/sensor_readings.parquet")
+    attempts = spark.read.parquet(f"{root}/login_log.parquet")
+    jobs = [
+        (lambda: sensors.no_drop_alerts(readings), ["id", "armed_ts", "fire_ts"]),
+        (lambda: sensors.running_top_k(readings).select("offset", F.col("top3").cast("string")), ["offset", "top3"]),
+        (lambda: logins.fail_bursts(attempts), ["user_id", "first_ts", "last_ts", "fails"]),
+        (lambda: sensors.keyed_process(readings, "id", ["ts", "offset"], sensors.LevelTracker())
+         .select("offset", "prev_vc", "level_seen"), ["offset", "prev_vc", "level_seen"]),
+    ]
+    baseline = [_sorted(job(), *cols) for job, cols in jobs]
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        small_batches = [_sorted(job(), *cols) for job, cols in jobs]
+    finally:
+        spark.conf.set(key, before)
+    assert small_batches == baseline
