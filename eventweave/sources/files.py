@@ -12,7 +12,12 @@ CORRUPT = "_corrupt_record"
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str | StructType, sep: str = ",") -> DataFrame:
-    """Headerless delimited files as typed rows; unparsable lines keep their text in ``_corrupt_record``."""
+    """Headerless delimited files as typed rows; unparsable lines keep their text in ``_corrupt_record``.
+
+    Spark validates only the columns a query reads (CSV column pruning), so
+    select every field together with ``_corrupt_record`` when routing bad
+    lines aside.
+    """
     s = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     s = s.add(CORRUPT, "string")
     return (spark.read.schema(s).option("sep", sep).option("header", "false").option("mode", "PERMISSIVE")

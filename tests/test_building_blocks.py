@@ -10,7 +10,7 @@ from eventweave.sources import topics
 
 
 def _sorted(df, *cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
 def test_filter_project_and_redistribute(spark):
@@ -85,3 +85,24 @@ def test_decode_message_values(spark):
     assert _sorted(csv, "id", "ts", "vc") == [("ws_1", 5, 7)]
     js = topics.decode_values(msgs.where("offset = 2"), "json", "id string, ts long, vc int")
     assert _sorted(js, "id", "ts", "vc") == [("ws_2", 6, None)]
+
+
+def test_delimited_files_batch_and_stream_route_corrupt_lines(spark, scratch):
+    from eventweave.sources import files
+    from eventweave.streaming import replay
+
+    # Made-up sensor lines, two of them deliberately malformed, for the test.
+    lines = ["ws_1,100,5", "ws_2,101,", "ws_3,not_a_number,7", "ws_4,103,8", "ws_5,104,x"]
+    folder = f"{scratch}/csv"
+    spark.createDataFrame([(l,) for l in lines], "value string").coalesce(1).write.text(folder)
+    schema = "id string, ts long, vc int"
+    batch = files.read_delimited(spark, folder, schema)
+    good = _sorted(batch.where(F.col(files.CORRUPT).isNull()), "id", "ts", "vc")
+    assert good == sorted([("ws_1", 100, 5), ("ws_2", 101, None), ("ws_4", 103, 8)], key=repr)
+    bad = batch.where(F.col(files.CORRUPT).isNotNull()).select("id", "ts", "vc", files.CORRUPT)
+    assert sorted(r[3] for r in bad.collect()) == ["ws_3,not_a_number,7", "ws_5,104,x"]
+    stream = files.stream_csv(spark, folder, schema)
+    replay.run_available(stream, f"{scratch}/ckpt", "memory", name="csv_replay")
+    got = spark.table("csv_replay")
+    assert _sorted(got.where(F.col(files.CORRUPT).isNull()), "id", "ts", "vc") == good
+    assert files.read_lines(spark, folder).count() == 5
