@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings that every job needs: times are computed and shown in UTC, and
 # adaptive execution re-plans joins and partition counts from runtime sizes
@@ -36,21 +36,28 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per Spark application).
 
     Python functions that run in tasks are pickled by reference to their
-    module, so workers must be able to import ``eventweave``. The package is
-    zipped into the shared checkpoint folder and added with ``addPyFile``.
+    module, so workers must be able to import ``eventweave``. The archive is
+    built in a temporary folder of the driver; ``addPyFile`` sends it out.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_root(spark), f"pyfiles-{uuid.uuid4().hex[:12]}")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "eventweave"), "zip",
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="eventweave-"), "eventweave"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="eventweave")
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, so that later steps never recompute it.
+
+    The files survive the loss of any executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -63,6 +70,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if root:
+        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+            spark.sparkContext.setCheckpointDir(root)
         return root
     master = spark.sparkContext.master
     if not master.startswith("local"):
