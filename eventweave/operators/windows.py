@@ -124,13 +124,15 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: int,
     """
     from eventweave.operators import scan
 
-    marked = scan.previous(df, keys, [ts], F.floor(F.col(ts) / chunk_seconds), [ts], name="_prev")
+    # One row per key and second makes the order unique, so both scans see the same neighbours.
+    first, merge = _partials(values)
+    seconds = df.groupBy(*keys, ts).agg(*first)
+    marked = scan.previous(seconds, keys, [ts], F.floor(F.col(ts) / chunk_seconds), [ts], name="_prev")
     marked = marked.withColumn(
         "_open", F.when(F.col("_prev").isNull() | (F.col(ts) - F.col(f"_prev.{ts}") > gap), F.col(ts)))
     marked = scan.running(marked, keys, [ts], F.floor(F.col(ts) / chunk_seconds),
                           {"_session": scan.Running("max", F.col("_open"))})
-    first, _ = _partials(values)
-    out = marked.groupBy(*keys, "_session").agg(F.max(ts).alias("_last"), *first)
+    out = marked.groupBy(*keys, "_session").agg(F.max(ts).alias("_last"), *merge)
     return out.select(
         *keys,
         F.timestamp_seconds("_session").alias("session_start"),

@@ -191,11 +191,14 @@ def daily_unique_visitors_approx(df: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct users per UTC day from HyperLogLog sketches.
 
     Sketches (``2^lg_k`` registers, about 0.8 % standard error at 14) are
-    built per task and merged, so the estimate is independent of row order
-    and partitioning, and daily sketches could be unioned into longer spans.
+    built per bucket of users and merged. Only merged sketches give estimates
+    that don't depend on row order and partitioning; daily sketches could be
+    merged further into longer spans.
     """
     v = views(df).select(local_day("ts").alias("day"), "user_id")
-    out = v.groupBy("day").agg(F.hll_sketch_agg("user_id", lg_k).alias("_sk"))
+    parts = v.groupBy("day", F.pmod(F.xxhash64("user_id"), F.lit(16)).alias("_bucket")) \
+        .agg(F.hll_sketch_agg("user_id", lg_k).alias("_part"))
+    out = parts.groupBy("day").agg(F.hll_union_agg("_part").alias("_sk"))
     return out.select("day", F.hll_sketch_estimate("_sk").cast("bigint").alias("uv_approx"))
 
 
@@ -269,36 +272,26 @@ FROM c JOIN b ON c.user_id = b.user_id AND c.item_id = b.item_id
 
 # ------------------------------------------------------------ category views
 
-def category_roots(category: DataFrame, root_level: int = 1, max_depth: int = 8) -> DataFrame:
+def category_roots(category: DataFrame, root_level: int = 1) -> DataFrame:
     """For every category id, the id and name of its ancestor at ``root_level``.
 
-    The tree is walked up ``parent_id`` one join per level (at most
-    ``max_depth`` steps). A chain that breaks, or runs out of steps, before
-    reaching the root level gives a null root. The category table is a small
-    dimension; Spark broadcasts it when its measured size allows.
+    Every category points to its parent, a root to itself. Each round replaces
+    the pointers by those of the categories they point to, so a tree of any
+    depth resolves in rounds that grow with the logarithm of its depth. A chain
+    that breaks before the root level gives a null root; a cycle raises an error.
     """
-    nodes = category.select("id", "level", "parent_id", "name")
-    walk = nodes.select(F.col("id").alias("leaf_id"), F.col("id").alias("cur"),
-                        F.col("level").alias("cur_level"), F.col("parent_id").alias("cur_parent"),
-                        F.col("name").alias("cur_name"))
-    found = None
-    for _ in range(max_depth):
-        hit = F.when(F.col("cur_level") == root_level, F.struct(F.col("cur").alias("root_id"),
-                                                                  F.col("cur_name").alias("root_name")))
-        found = hit if found is None else F.coalesce(found, hit)
-        walk = walk.withColumn("_found", found)
-        step = nodes.select(F.col("id").alias("_pid"), F.col("level").alias("_plevel"),
-                            F.col("parent_id").alias("_pparent"), F.col("name").alias("_pname"))
-        walk = walk.join(step, walk.cur_parent == step._pid, "left").select(
-            "leaf_id", "_found",
-            F.col("_pid").alias("cur"), F.col("_plevel").alias("cur_level"),
-            F.col("_pparent").alias("cur_parent"), F.col("_pname").alias("cur_name"))
-        found = F.col("_found")
-    last = F.when(F.col("cur_level") == root_level, F.struct(F.col("cur").alias("root_id"),
-                                                               F.col("cur_name").alias("root_name")))
-    walk = walk.withColumn("_found", F.coalesce(F.col("_found"), last))
-    return walk.select(F.col("leaf_id").alias("id"), F.col("_found.root_id").alias("root_id"),
-                       F.col("_found.root_name").alias("root_name"))
+    top = F.coalesce(F.col("level") == root_level, F.lit(False))
+    up = category.select("id", F.when(top, F.col("id")).otherwise(F.col("parent_id")).alias("up"), top.alias("at_root"))
+    for _ in range(category.count().bit_length() + 1):
+        above = up.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("at_root").alias("_at_root"))
+        up = session.cut_lineage(up.join(above, "up", "left").select(
+            "id", F.col("_up").alias("up"), F.col("_at_root").alias("at_root")))
+        if up.where("up IS NOT NULL AND NOT at_root").isEmpty():
+            break
+    else:
+        raise ValueError("the category tree has a cycle")
+    names = category.select(F.col("id").alias("root_id"), F.col("name").alias("root_name"))
+    return up.withColumnRenamed("up", "root_id").join(names, "root_id", "left").select("id", "root_id", "root_name")
 
 
 def daily_category_views(behavior: DataFrame, category: DataFrame) -> DataFrame:

@@ -45,13 +45,14 @@ WHERE json_valid(line) AND regexp_matches(line, '^\\s*\\{')
 def land_by_day(df: DataFrame, col: str = "line", tz: str = LOCAL_TZ) -> tuple[DataFrame, DataFrame]:
     """(landed, rejected) app log lines; landed rows carry ``dt``, the local day of ``ts``.
 
-    ``dt`` comes from the event's own ``ts`` (epoch millis, a number or a
-    string of digits), never from arrival. Lines that are not JSON objects or
+    ``dt`` comes from the event's own ``ts`` (epoch millis, a number or
+    numeric text), never from arrival. Lines that are not JSON objects or
     have no usable ``ts`` are rejected.
     """
     ts_text = jsonx.json_field_text(col, "$.ts")
-    ok = jsonx.is_json_object(col) & jsonx.is_digits(ts_text)
-    landed = df.where(ok).select(local_day_millis(ts_text.try_cast("bigint"), tz).alias("dt"), col)
+    millis = jsonx.epoch_millis(ts_text)
+    ok = jsonx.is_json_object(col) & millis.isNotNull()
+    landed = df.where(ok).select(local_day_millis(millis, tz).alias("dt"), col)
     return landed, df.where(~ok)
 
 
@@ -87,7 +88,7 @@ def decode_app_log(df: DataFrame, col: str = "line") -> DataFrame:
         F.col("r.common.mid").alias("mid"), F.col("r.common.uid").alias("uid"),
         F.col("r.common.ch").alias("channel"), F.col("r.page.page_id").alias("page_id"),
         F.coalesce(F.col("r.err").startswith("{"), F.lit(False)).alias("has_error"),
-        F.when(jsonx.is_digits(ts), F.timestamp_millis(ts.try_cast("bigint"))).alias("event_time"))
+        F.timestamp_millis(jsonx.epoch_millis(ts)).alias("event_time"))
 
 
 def app_log_decode(spark: SparkSession, root: str) -> DataFrame:

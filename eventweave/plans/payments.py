@@ -163,7 +163,9 @@ def left_join_changelog(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     r = receipts_of(receipts).withColumnRenamed("tx_id", "_tx")
     pairs = p.join(r, p.tx_id == r._tx).drop("_tx")
     at = F.greatest("pay_ts", "receipt_ts")
-    first = pairs.groupBy("tx_id", "order_id", "pay_ts").agg(F.min(at).alias("_first"))
+    # One withdrawal per payment row, so repeated payments lose a padded row each.
+    earliest = r.groupBy(F.col("_tx").alias("tx_id")).agg(F.min("receipt_ts").alias("_earliest"))
+    first = p.join(earliest, "tx_id").withColumn("_first", F.greatest("pay_ts", "_earliest"))
     padded_plus = p.select(F.lit("+").alias("op"), F.col("pay_ts").alias("at"), "tx_id", "order_id", "pay_ts",
                            F.lit(None).cast("bigint").alias("receipt_ts"),
                            F.lit(None).cast("string").alias("pay_channel"))

@@ -14,7 +14,7 @@ import heapq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweave import session
@@ -275,14 +275,18 @@ def sensor_late_rows_window(spark, root):
 def late_window_updates(df: DataFrame, size: int = 5, delay: int = 2, lateness: int = 3) -> DataFrame:
     """The window results a late-tolerant tumbling sum emits, and its side output.
 
-    Each accepted row (on time or late) re-fires its window with the sum of
-    the window's accepted rows that arrived so far; rows too late for their
-    window are returned as the side output with ``fired`` null.
+    A window fires first with the sum of its on-time rows, reported at the last
+    of them, and again for each late but accepted row, with the sum of all
+    accepted rows that arrived so far. Rows too late for their window are
+    returned as the side output with ``fired`` null.
     """
     classed = late_row_classes(df, size, delay, lateness).join(df.select("offset", "vc"), "offset")
     accepted = classed.where(F.col("class") != "too_late")
-    fired = scan.running(accepted, ["id", "window_start"], ["offset"], scan.block_chunk("offset"),
-                         {"fired": scan.Running("sum", F.col("vc"))})
+    sums = scan.running(accepted, ["id", "window_start"], ["offset"], scan.block_chunk("offset"),
+                        {"fired": scan.Running("sum", F.col("vc"))})
+    first = accepted.where(F.col("class") == "on_time").groupBy("id", "window_start").agg(F.max("offset").alias("_first"))
+    fired = sums.join(first, ["id", "window_start"], "left") \
+        .where((F.col("class") == "late_accepted") | (F.col("offset") == F.col("_first"))).select(sums.columns)
     late = classed.where(F.col("class") == "too_late").withColumn("fired", F.lit(None).cast("bigint"))
     return fired.unionByName(late)
 
@@ -651,8 +655,8 @@ def apply_control(data: DataFrame, control: DataFrame, cases: dict[str, str] = C
     ``control`` has ``ts`` (epoch seconds), ``offset`` and ``switch``; control
     rows apply to data rows of the same second. Control rows are reduced to
     the latest one per second (a map-side combined aggregate), a prefix
-    maximum over seconds carries the latest value forward (one row per second
-    of the span, whatever the volume), and data rows pick theirs up with an
+    maximum over seconds, scanned hour by hour in parallel, carries the latest
+    value forward, and data rows pick theirs up with an
     equi-join on ``ts``. Rows before any control value, or under a switch
     value without a case, get ``default``.
     """
@@ -660,8 +664,8 @@ def apply_control(data: DataFrame, control: DataFrame, cases: dict[str, str] = C
         F.max(F.struct(F.col("ts").cast("bigint").alias("ts"), F.col("offset").cast("bigint").alias("offset"),
                        F.col("switch").cast("string").alias("switch"))).alias("_c"))
     seconds = data.select("ts").distinct().unionByName(latest.select("ts")).distinct()
-    carried = seconds.join(latest, "ts", "left").withColumn(
-        "_latest", F.max("_c").over(Window.orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)))
+    carried = scan.running(seconds.join(latest, "ts", "left"), [], ["ts"], scan.hour_chunk("ts"),
+                           {"_latest": scan.Running("max", F.col("_c"))})
     labels = F.create_map(*[F.lit(x) for kv in cases.items() for x in kv])
     switch = F.col("_latest.switch")
     out = data.join(carried.select("ts", "_latest"), "ts", "left")

@@ -17,6 +17,8 @@ _SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # JSON with repeated keys is valid JSON.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -81,6 +83,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def subfolders(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[str]:
+    """Names of the finished tables below ``path``, in any store that Spark reads."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in store.listStatus(root) if s.isDirectory()]
+    return [p.getName() for p in found if store.exists(hadoop.Path(p, marker))]
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run's output."""
     root = checkpoint_root(spark)

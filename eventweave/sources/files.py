@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 CORRUPT = "_corrupt_record"
 
@@ -66,6 +67,11 @@ def stream_lines(spark: SparkSession, path: str, glob: str | None = None,
     return reader.load(path)
 
 
+def _literal(text: str) -> str:
+    """A regular expression that matches exactly ``text``."""
+    return re.sub(r"(\W)", r"\\\1", text)
+
+
 def parse_delimited(df: DataFrame, col: str, fields: Sequence[tuple[str, str, bool]],
                     sep: str = ",") -> tuple[DataFrame, DataFrame]:
     """Split text lines into typed fields: (good rows, bad lines with a reason).
@@ -77,7 +83,7 @@ def parse_delimited(df: DataFrame, col: str, fields: Sequence[tuple[str, str, bo
     stays empty text for strings otherwise). Other columns are carried along.
     """
     n = len(fields)
-    parts = F.split(F.col(col), F.lit(sep), -1)
+    parts = F.split(F.col(col), _literal(sep), -1)
     trimmed = F.when((F.size(parts) == n + 1) & (F.get(parts, n) == ""), F.slice(parts, 1, n)).otherwise(parts)
     staged = df.withColumn("_parts", trimmed)
     typed, problems = {}, [F.when(F.size("_parts") != n, F.lit("field count"))]
@@ -102,19 +108,17 @@ def read_text_table(spark: SparkSession, path: str, schema: str | StructType, se
                     null_tokens: Sequence[str] = ("", "\\N")) -> DataFrame:
     """Tab-separated (optionally gzip) files as a typed table; fields equal to a null token are null.
 
-    Every field is read as text first, so an empty string and ``\\N`` are both
-    recognised before the typed cast.
+    Lines are split at the separator and at nothing else: quotes and
+    backslashes are ordinary text. Missing fields are null.
     """
     s = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    text_schema = StructType([StructField(f.name, StringType(), True) for f in s.fields])
-    raw = (spark.read.schema(text_schema).option("sep", sep).option("header", "false")
-           .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
+    parts = spark.read.option("lineSep", "\n").text(path).select(F.split("value", _literal(sep), -1).alias("_parts"))
     cols = []
-    for f in s.fields:
-        c: Column = F.col(f.name)
+    for i, f in enumerate(s.fields):
+        c: Column = F.get("_parts", F.lit(i))
         c = F.when(c.isin(*null_tokens), F.lit(None)).otherwise(c)
         cols.append(c.try_cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    return parts.select(*cols)
 
 
 def register_text_table(spark: SparkSession, name: str, path: str, schema: str, sep: str = "\t",
@@ -127,5 +131,5 @@ def register_text_table(spark: SparkSession, name: str, path: str, schema: str,
     """
     escaped = null_token.replace("\\", "\\\\")
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} ({schema}) USING csv "
-              f"OPTIONS (path '{path}', sep '{sep}', nullValue '{escaped}', header 'false')")
+              f"OPTIONS (path '{path}', sep '{sep}', nullValue '{escaped}', quote '', header 'false')")
     return spark.table(name)

@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from eventweave.functions.text import normalized
 from eventweave.operators import topk
 from eventweave.plans import logs, orders
+from eventweave.session import subfolders
 
 
 def with_event_time(df: DataFrame, col: str, unit: str = "s", delay: str = "0 seconds",
@@ -67,7 +68,7 @@ def replace_table(path: str):
 
 def latest_version(spark, path: str) -> DataFrame:
     """Read the newest complete version written by :func:`replace_table`."""
-    versions = [int(d.split("=")[1]) for d in os.listdir(path) if d.startswith("version=")]
+    versions = [int(d.split("=")[1]) for d in subfolders(spark, path) if d.startswith("version=")]
     return spark.read.parquet(os.path.join(path, f"version={max(versions)}"))
 
 
