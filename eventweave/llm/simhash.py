@@ -170,11 +170,14 @@ def similar_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
 
 def _through_neighbours(prints: DataFrame, max_bits: int) -> DataFrame:
     near, far = max_bits // 2, max_bits - max_bits // 2
-    flips = [(_signed(sum(1 << b for b in bits)), r <= near)
-             for r in range(far + 1) for bits in combinations(range(BITS), r)]
-    around = prints.select("fp", F.explode(F.array(*[
-        F.struct(F.col("fp").bitwiseXOR(F.lit(m).cast("long")).alias("value"), F.lit(close).alias("near"))
-        for m, close in flips])).alias("x")).select("fp", "x.*")
+
+    def moved(least: int, most: int, close: bool) -> Column:
+        flips = F.array(*[F.lit(_signed(sum(1 << b for b in bits))).cast("long")
+                          for r in range(least, most + 1) for bits in combinations(range(BITS), r)])
+        return F.transform(flips, lambda m: F.struct(F.col("fp").bitwiseXOR(m).alias("value"), F.lit(close).alias("near")))
+
+    around = moved(0, near, True) if near == far else F.concat(moved(0, near, True), moved(far, far, False))
+    around = prints.select("fp", F.explode(around).alias("x")).select("fp", "x.*")
     centre = around.groupBy("value").agg(F.min(F.when(F.col("near"), F.col("fp"))).alias("b"), F.count("*").alias("n")) \
         .where("n > 1 AND b IS NOT NULL").select("value", "b")
     return around.join(centre, "value").where("fp <> b").select(F.col("fp").alias("a"), "b")
