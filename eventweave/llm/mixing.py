@@ -20,6 +20,7 @@ from eventweave.session import cut_lineage, prepare
 from eventweave.sources.tables import read_table
 
 MAX_REPEATS = 3
+MAX_BROADCAST_ROWS = 100_000
 WEIGHTS = (1, 2, 3)
 _DIGIT, _LEVELS = 10, 3  # bits of the seeded order looked at per pass, and passes
 
@@ -137,6 +138,16 @@ def plan(measured: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MA
     return Mix([(p, times[p], cuts.get(p, 0)) for p in patterns], {s: (sizes[s], quotas[s]) for s in sizes})
 
 
+def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows held by the driver as a table, sent to every task if there are few enough.
+
+    That spares the documents a shuffle by pattern, in which one source may hold
+    a third of them.
+    """
+    table = spark.createDataFrame(rows, schema)
+    return F.broadcast(table) if len(rows) <= MAX_BROADCAST_ROWS else table
+
+
 def _cuts(measured: DataFrame, wanted: dict[str, float]) -> dict[str, int]:
     """Where to cut each pattern's seeded order so that the words before come nearest to ``wanted``.
 
@@ -150,7 +161,7 @@ def _cuts(measured: DataFrame, wanted: dict[str, float]) -> dict[str, int]:
     for level in range(1, _LEVELS + 1):
         shift = _DIGIT * (_LEVELS - level)
         cell = F.shiftright("place", shift)
-        found = spark.createDataFrame(state, "pattern string, prefix long, want double")
+        found = _table(spark, state, "pattern string, prefix long, want double")
         sums = measured.join(found, "pattern").where(F.shiftright("place", shift + _DIGIT) == F.col("prefix")) \
             .groupBy("pattern", "want", cell.alias("cell")).agg(F.sum("size").alias("size"))
         upto = F.sum("size").over(Window.partitionBy("pattern").orderBy("cell"))
@@ -164,7 +175,7 @@ def _cuts(measured: DataFrame, wanted: dict[str, float]) -> dict[str, int]:
 
 def repeats(rows: DataFrame, mix: Mix) -> DataFrame:
     """``rows``, which have ``pattern`` and ``place``, with the number of times to take each."""
-    chosen = rows.sparkSession.createDataFrame(mix.patterns, "pattern string, times int, cut long")
+    chosen = _table(rows.sparkSession, mix.patterns, "pattern string, times int, cut long")
     return rows.join(chosen, "pattern").withColumn("times", F.col("times") + (F.col("place") < F.col("cut")).cast("int"))
 
 
@@ -187,8 +198,7 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(prepare(spark), tables_dir, "documents")
     rows = measure(docs, "doc_id", "text", F.array("source"))
     mix = plan(rows)
-    sources = spark.createDataFrame([(s, *x) for s, x in mix.sources.items()],
-                                    "source string, source_size long, target double")
+    sources = _table(spark, [(s, *x) for s, x in mix.sources.items()], "source string, source_size long, target double")
     sources = sources.select(pattern_of(F.array("source")).alias("pattern"), "source_size", "target")
     return repeats(rows, mix).join(sources, "pattern") \
         .select(F.col("doc").alias("doc_id"), "size", "source_size", "target",
