@@ -29,7 +29,30 @@ _NONE = np.iinfo(np.int64).max
 _WHITE = regex.compile(r"\p{White_Space}+")
 # Control characters that str.split() takes for white space, though Unicode doesn't.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
+# Letters and numbers added after Unicode 16, whose classes the vocabulary's rules use: there they are marks.
+_LATER = regex.compile(
+    r"[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479\U0003D000-\U0003FC3F]")
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+_WORD_WITH_LATER = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d|(?:(?!LATER)\p{L})+|(?!LATER)\p{N}|(?:LATER|[^\p{White_Space}\p{L}\p{N}])+"
+    .replace("LATER", _LATER.pattern))
+# Capitals that Unicode 16 and 17 added, and their small letters.
+_NEW_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5,
+                 0xA7DA: 0xA7DB, 0xA7DC: 0x19B, **{c: c + 32 for c in range(0x10D50, 0x10D66)},
+                 **{c: c + 27 for c in range(0x16EA0, 0x16EB9)}}
+_NEW_CAPITAL = regex.compile("[" + "".join(map(chr, _NEW_CAPITALS)) + "]")
+
+
+def words_of(chunk: str) -> list[str]:
+    """The words of a stretch without white space: runs of letters, single numbers, runs of marks."""
+    return (_WORD_WITH_LATER if _LATER.search(chunk) else _WORD).findall(chunk)
 # Leaves of all trees that one NumPy step works on, and words that a task remembers.
 _LEAVES = 1 << 20
 _REMEMBERED = 300_000
@@ -119,7 +142,7 @@ class Tokenizer:
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         new = chunks.difference(self.known)
-        split = {c: _WORD.findall(c) for c in new if not c.isalpha()}
+        split = {c: words_of(c) for c in new if not (c.isascii() and c.isalpha())}
         new.difference_update(split)
         new.update(w for words in split.values() for w in words if w not in self.known)
         by_width: dict[int, list[str]] = {}
@@ -136,6 +159,8 @@ class Tokenizer:
         """The normalised text split at white space; no word reaches across it."""
         # Letter by letter: no special form for a sigma that ends a word.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        if not text.isascii() and _NEW_CAPITAL.search(text):
+            text = text.translate(_NEW_CAPITALS)
         return _WHITE.split(text) if _SEPARATORS.search(text) else text.split()
 
     def encode_batch(self, texts: list[str]) -> Iterator[np.ndarray]:

@@ -142,6 +142,17 @@ def test_changed_word_is_a_repeat_but_another_line_is_not(spark):
     assert all(any(m & (1 << a | 1 << b | 1 << c) == 0 for m in masks) for a in range(0, 64, 5) for b in range(a) for c in range(b))
 
 
+def test_crowded_lines_lose_no_link(spark):
+    """100 lines of one fingerprint: whatever the smallest one links, all other pairs are still compared."""
+    prints = spark.range(100).select(F.col("id").alias("line"), F.lit(5).cast("long").alias("fp"))
+    pairs, crowds = line_dedup.candidate_pairs(prints, 100)
+    assert {tuple(r) for r in pairs.collect()} == {(0, b) for b in range(1, 100)}
+    root = {n: 0 if n < 90 else 95 if n in (95, 97) else n for n in range(100)}
+    groups = spark.createDataFrame([(n, r) for n, r in root.items() if n < 90 or r == 95], "line long, root long")
+    across = {tuple(r) for r in line_dedup.pairs_across(crowds, groups).collect()}
+    assert across == {(a, b) for b in range(100) for a in range(b) if root[a] != root[b]}
+
+
 def test_personal_data_in_odd_texts(spark):
     # Invented addresses and numbers; the card number is a well-known test number.
     cases = {
@@ -161,7 +172,8 @@ def test_tokens_equal_those_of_the_tokenizers_library(docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     reference, own = tokenizers.Tokenizer.from_file(path), bpe.Tokenizer.from_file(path)
-    odd = ["<|endoftext|>I'LL  it's\x1c1234<|startoftext|", "ΑΣ ΟΔΟΣ. é Å", "日本語 \U0001f468‍\U0001f469", "ab" * 4000, "\x85\xa0q"]
+    odd = ["<|endoftext|>I'LL  it's\x1c1234<|startoftext|", "ΑΣ ΟΔΟΣ. é Å", "日本語 \U0001f468‍\U0001f469", "ab" * 4000, "\x85\xa0q",
+           "a\u1c89\ua7cb1 x\U00010940\U00010940!y", "\U00010d50\U000323b0b"]
     texts = [*_texts(docs).values(), *odd]
     for ids, want in zip(own.encode_batch(texts), reference.encode_batch(texts, add_special_tokens=False)):
         assert ids.tolist() == want.ids
