@@ -143,14 +143,21 @@ def test_changed_word_is_a_repeat_but_another_line_is_not(spark):
 
 
 def test_crowded_lines_lose_no_link(spark):
-    """100 lines of one fingerprint: whatever the smallest one links, all other pairs are still compared."""
-    prints = spark.range(100).select(F.col("id").alias("line"), F.lit(5).cast("long").alias("fp"))
-    pairs, crowds = line_dedup.candidate_pairs(prints, 100)
-    assert {tuple(r) for r in pairs.collect()} == {(0, b) for b in range(1, 100)}
-    root = {n: 0 if n < 90 else 95 if n in (95, 97) else n for n in range(100)}
-    groups = spark.createDataFrame([(n, r) for n, r in root.items() if n < 90 or r == 95], "line long, root long")
-    across = {tuple(r) for r in line_dedup.pairs_across(crowds, groups).collect()}
-    assert across == {(a, b) for b in range(100) for a in range(b) if root[a] != root[b]}
+    """Groups of near fingerprints, chains through a crowd included, match brute force."""
+    rng = random.Random(4)
+    bases = [rng.getrandbits(63) for _ in range(12)]
+    prints = [rng.choice(bases[:1] * 30 + bases) ^ sum(1 << b for b in rng.sample(range(14), rng.randint(0, 6))) for _ in range(500)]
+    low = list(range(500))
+    while True:
+        new = [min(low[j] for j, q in enumerate(prints) if (p ^ q).bit_count() <= 3) for p in prints]
+        if new == low:
+            break
+        low = new
+    pairs, crowds = line_dedup.candidate_pairs(spark.createDataFrame(list(enumerate(prints)), "line long, fp long"), 500)
+    groups = components.connected_groups(pairs, "a", "b").toDF("line", "root")
+    links = pairs.union(line_dedup.pairs_across(crowds, groups))
+    found = {r[0]: r[1] for r in components.connected_groups(links, "a", "b").collect()}
+    assert [found.get(n, n) for n in range(500)] == low
 
 
 def test_personal_data_in_odd_texts(spark):
