@@ -154,6 +154,8 @@ def test_crowded_lines_lose_no_link(spark):
             break
         low = new
     pairs, crowds = line_dedup.candidate_pairs(spark.createDataFrame(list(enumerate(prints)), "line long, fp long"), 500)
+    near = [tuple(r) for r in pairs.collect() if (prints[r[0]] ^ prints[r[1]]).bit_count() <= 3]
+    pairs = spark.createDataFrame(near, "a long, b long")
     groups = components.connected_groups(pairs, "a", "b").toDF("line", "root")
     links = pairs.union(line_dedup.pairs_across(crowds, groups))
     found = {r[0]: r[1] for r in components.connected_groups(links, "a", "b").collect()}
