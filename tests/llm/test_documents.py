@@ -137,29 +137,46 @@ def test_changed_word_is_a_repeat_but_another_line_is_not(spark):
     other = [w[::-1] for w in words]
     rows = [(1, " ".join(words)), (2, " ".join(words[:60] + ["changed"] + words[61:])), (3, " ".join(other)), (4, "two words")]
     got = line_dedup.unique_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {1, 3, 4} <= {r["doc_id"] for r in got}
-    masks = line_dedup.block_masks(5)
-    assert all(any(m & (1 << a | 1 << b | 1 << c) == 0 for m in masks) for a in range(0, 64, 5) for b in range(a) for c in range(b))
-
-
-def test_crowded_lines_lose_no_link(spark):
-    """Groups of near fingerprints, chains through a crowd included, match brute force."""
-    rng = random.Random(4)
-    bases = [rng.getrandbits(63) for _ in range(12)]
-    prints = [rng.choice(bases[:1] * 30 + bases) ^ sum(1 << b for b in rng.sample(range(14), rng.randint(0, 6))) for _ in range(500)]
-    low = list(range(500))
-    while True:
-        new = [min(low[j] for j, q in enumerate(prints) if (p ^ q).bit_count() <= 3) for p in prints]
-        if new == low:
-            break
+    assert {r["doc_id"] for r in got} == {1, 3, 4}
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def _first_of_groups(lines):
+    """The smallest number of a similar line, over any number of links, for each line."""
+    near = [[j for j, b in enumerate(lines) if abs(len(a) - len(b)) <= max(len(a), len(b)) // 5
+             and _edits(a, b) <= max(len(a), len(b)) // 5] for a in lines]
+    low = list(range(len(lines)))
+    while (new := [min(low[j] for j in x) for x in near]) != low:
         low = new
-    pairs, crowds = line_dedup.candidate_pairs(spark.createDataFrame(list(enumerate(prints)), "line long, fp long"), 500)
-    near = [tuple(r) for r in pairs.collect() if (prints[r[0]] ^ prints[r[1]]).bit_count() <= 3]
-    pairs = spark.createDataFrame(near, "a long, b long")
-    groups = components.connected_groups(pairs, "a", "b").toDF("line", "root")
-    links = pairs.union(line_dedup.pairs_across(crowds, groups))
-    found = {r[0]: r[1] for r in components.connected_groups(links, "a", "b").collect()}
-    assert [found.get(n, n) for n in range(500)] == low
+    return low
+
+
+@pytest.mark.parametrize("bases, copies", [(60, 4), (3, 70)])
+def test_similar_lines_match_brute_force(spark, bases, copies):
+    """Lines of 5 to 40 words with as many edits as allowed or one more, few or many of a kind."""
+    rng = random.Random(bases)
+    vocabulary = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 7))) for _ in range(300)]
+    lines = []
+    for size in [rng.randint(5, 40) for _ in range(bases)]:
+        base = [rng.choice(vocabulary) for _ in range(size)]
+        for _ in range(copies):
+            line = list(base)
+            for _ in range(rng.randint(0, size // 5 + 1)):
+                at = rng.randrange(len(line))
+                line[at:at + rng.randint(0, 1)] = rng.choice([[], [rng.choice(vocabulary)]])
+            lines.append(line if len(line) >= 5 else base)
+    rng.shuffle(lines)
+    low = _first_of_groups(lines)
+    docs = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(lines)], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in line_dedup.unique_lines(docs).collect()) == sorted(set(low))
 
 
 def test_personal_data_in_odd_texts(spark):
