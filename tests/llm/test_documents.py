@@ -159,20 +159,29 @@ def _first_of_groups(lines):
     return low
 
 
+def test_short_lines_are_repeats_when_equal(spark):
+    rows = [(1, "All rights reserved\n---\none two three four"), (2, "first\nall rights reserved.\n---"),
+            (3, "全部の権利を留保します\nAll rights waived"), (4, "全部の権利を留保します\nlast"), (5, "one two three more four"),
+            (6, "All rights reserved")]
+    got = line_dedup.unique_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {
+        1: rows[0][1], 2: "first\n---", 3: rows[2][1], 4: "last"}
+
+
 @pytest.mark.parametrize("bases, copies", [(60, 4), (3, 70)])
 def test_similar_lines_match_brute_force(spark, bases, copies):
-    """Lines of 5 to 40 words with as many edits as allowed or one more, few or many of a kind."""
+    """Lines of 4 to 40 words with as many edits as allowed or one more, few or many of a kind."""
     rng = random.Random(bases)
     vocabulary = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 7))) for _ in range(300)]
     lines = []
-    for size in [rng.randint(5, 40) for _ in range(bases)]:
+    for size in [rng.randint(4, 40) for _ in range(bases)]:
         base = [rng.choice(vocabulary) for _ in range(size)]
         for _ in range(copies):
             line = list(base)
             for _ in range(rng.randint(0, size // 5 + 1)):
                 at = rng.randrange(len(line))
                 line[at:at + rng.randint(0, 1)] = rng.choice([[], [rng.choice(vocabulary)]])
-            lines.append(line if len(line) >= 5 else base)
+            lines.append(line or base)
     rng.shuffle(lines)
     low = _first_of_groups(lines)
     docs = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(lines)], "doc_id long, text string")
