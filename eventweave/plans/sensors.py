@@ -742,13 +742,12 @@ SENSOR_SCHEMA = "id string, ts long, vc int, offset long"
 
 
 def custom_partitioned_source(spark, root):
-    """Sensor readings read through the user-written, partitioned ``rowgroups`` source."""
-    from eventweave.sources import custom
+    """Sensor readings, split by row group, from any store that Spark reads.
 
+    ``sources.custom`` replays the same files as a stream.
+    """
     session.prepare(spark)
-    custom.register(spark)
-    return (spark.read.format("rowgroups").schema(SENSOR_SCHEMA)
-            .option("path", f"{root.rstrip('/')}/sensor_readings.parquet").option("rowsPerSplit", 65536).load())
+    return spark.read.schema(SENSOR_SCHEMA).parquet(f"{root.rstrip('/')}/sensor_readings.parquet")
 
 
 # ---------------------------------------------------- keyed user process

@@ -25,7 +25,10 @@ class Split(InputPartition):
 def _files(path: str) -> list[str]:
     if os.path.isdir(path):
         return sorted(glob.glob(os.path.join(path, "*.parquet")))
-    return sorted(glob.glob(path))
+    found = sorted(glob.glob(path))
+    if not found:
+        raise FileNotFoundError(f"no local file or folder matches {path}")
+    return found
 
 
 def _splits(path: str, rows_per_split: int) -> list[Split]:
@@ -85,7 +88,7 @@ class _StreamReader(DataSourceStreamReader):
 class RowGroupSource(DataSource):
     """``spark.read.format("rowgroups").schema(ddl).option("path", p).load()``.
 
-    Options: ``path`` (a file, glob or folder of Parquet files),
+    Options: ``path`` (a local file, glob or folder of Parquet files),
     ``rowsPerSplit`` (rows per input partition, default 2^20). The schema must
     be given and name columns of the files.
     """

@@ -3,9 +3,12 @@
 import json
 
 import duckdb
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from eventweave.plans import ads, clickstream, ingestion, logins, orders, payments, sensors
+from eventweave.sources import custom
 
 CLICK = "user_id long, ad_id long, province string, city string, ts long"
 
@@ -243,7 +246,15 @@ def test_running_top3_and_no_drop_match_replay(spark, data_dir):
     assert alerts == sorted(expected_alerts)
 
 
+def test_sensor_readings_from_a_path_with_a_scheme(spark, small, scratch):
+    want = spark.read.parquet(f"{small}/sensor_readings.parquet").count()
+    assert sensors.custom_partitioned_source(spark, f"file://{small}").count() == want > 0
+    with pytest.raises(AnalysisException):
+        sensors.custom_partitioned_source(spark, f"{scratch}/missing")
+
+
 def test_custom_source_stream_equals_batch(spark, small, scratch):
+    custom.register(spark)
     batch = sensors.custom_partitioned_source(spark, small)
     stream = (spark.readStream.format("rowgroups").schema(sensors.SENSOR_SCHEMA)
               .option("path", f"{small}/sensor_readings.parquet").option("rowsPerSplit", 500).load())
