@@ -195,6 +195,8 @@ def test_personal_data_in_odd_texts(spark):
         "😀 1.2.3.4.5.6.7.8": "ip:2:9,ip:10:17", "256.1.1.1": "", "4111 1111-1111 1111": "card:0:19",
         "4111 1111 1111 1112": "", "+1 (555) 123-4567 )": "phone:0:17", "tel (555) 123-4567": "local_phone:4:18",
         "x (555) 123-4567": "", "DE89 3704 0044 0532 0130 00": "iban:0:27", "DE88 3704 0044 0532 0130 00": "",
+        "DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX": "iban:0:27", "DE89370400440532013000 EUR 50": "iban:0:22",
+        "DE89370400440532013000 4711": "iban:0:22", "GB82 WEST 1234 5698 7654 32 DE89370400440532013000": "iban:0:27,iban:28:50",
         "a" * 20000 + "@b" + ".c" * 20000: "email:0:60002", "1" * 50000: "", "": "", None: "",
     }
     df = spark.createDataFrame([(k,) for k in cases], "text string").withColumn("f", personal_data.spans(F.col("text")))
