@@ -16,7 +16,7 @@ from eventweave.sources.tables import read_table
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 MAX_TRAINING_ROWS = 50_000
-FEATURES = ["length", "host_length", "depth", "labels", "digit_ratio", "mark_ratio", "entropy", "params", "suffix_share"]
+FEATURES = ["length", "host_length", "depth", "labels", "digit_ratio", "mark_ratio", "entropy", "params", "suffix_length"]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -40,13 +40,12 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return out
 
 
-def _suffix(host: Column) -> Column:
-    """The last two labels of a host."""
-    return F.substring_index(host, ".", -2)
-
-
 def with_features(urls: DataFrame) -> DataFrame:
-    """Add lexical features to ``(url, host, path, ...)``; a null URL counts as empty."""
+    """Add lexical features to ``(url, host, path, ...)``; a null URL counts as empty.
+
+    None of them names a host: how often a suffix occurs or is blocked would let the
+    trees look up hosts, and a rule for one path would decide all their pages.
+    """
     url = F.coalesce("url", F.lit(""))
     size = F.greatest(F.length(url), F.lit(1))
 
@@ -62,6 +61,7 @@ def with_features(urls: DataFrame) -> DataFrame:
         "mark_ratio": (F.length(url) - F.length(F.regexp_replace(url, "[^A-Za-z0-9/.:]", ""))) / size,
         "entropy": let(F.split(url, ""), entropy),
         "params": F.length(url) - F.length(F.regexp_replace(url, "[?&]", "")),
+        "suffix_length": F.length(F.substring_index("host", ".", -2)),
     })
 
 
@@ -70,24 +70,20 @@ def judge(pages: DataFrame, page: str = "page_id", url: str = "url", rules: dict
     """``(page, host, path, rule, verdict, block_score)`` for every URL.
 
     URLs that a rule decides are the labelled ones: the trees learn from about
-    ``most`` of them, drawn by hash, and judge the rest. The share of blocked URLs
-    per host suffix is counted over all labelled ones; an unknown suffix has the
-    overall share. Without any labelled URL everything else is allowed.
+    ``most`` of them, drawn by hash, and judge the rest by lexical features alone.
+    Without any labelled URL everything else is allowed.
     """
     rules = RULES if rules is None else rules
     host, path = host_and_path(F.col("url"))
     rows = pages.select(F.col(page).alias("page"), F.col(url).alias("url")).withColumns({"host": host, "path": path}) \
         .withColumn("hit", matching_rule(F.col("host"), F.col("path"), rules)) \
-        .withColumn("label", (F.col("hit.verdict") == "block").cast("double")).withColumn("suffix", _suffix(F.col("host")))
-    suffixes = rows.where("label IS NOT NULL").groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count("*").alias("n"))
-    n, blocked = suffixes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.sum("blocked")).first()
+        .withColumn("label", (F.col("hit.verdict") == "block").cast("double"))
+    n, blocked = rows.agg(F.count("label"), F.sum("label")).first()
     answer = ["page", "host", "path", F.col("hit.rule").alias("rule")]
     if not n:
         return rows.select(*answer, F.lit("allow").alias("verdict"), F.lit(0.0).alias("block_score"))
     share = blocked / n
-    known = suffixes.select("suffix", ((F.col("blocked") + share) / (F.col("n") + 1)).alias("suffix_share"))
-    rows = with_features(rows).join(known, "suffix", "left").fillna(share, ["suffix_share"])
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(rows))
     drawn = F.pmod(F.xxhash64("page", "url"), F.lit(1_000_000)) < F.lit(1_000_000 * min(1.0, most / n))
     labelled = rows.where(F.col("label").isNotNull() & drawn).select("features", "label")
     if share in (0.0, 1.0):

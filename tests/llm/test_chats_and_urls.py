@@ -46,6 +46,16 @@ def test_url_model_learns_lexical_signs(spark):
     assert all(r["verdict"] == ("block" if r["page"] % 2 else "allow") for r in got)
 
 
+def test_rule_for_one_path_does_not_decide_the_other_pages_of_its_host(spark):
+    """The two hosts have the same letters, so that only a lookup of hosts could tell their pages apart."""
+    rows = [(1000 * k + i, f"http://{host}/{part}/{i * 7919 % 10 ** 4}") for k, (host, part) in enumerate(
+        [("stone.com", "de"), ("notes.com", "ed"), ("stone.com", "en"), ("notes.com", "en")]) for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    got = {r["page"]: r["block_score"] for r in url_filter.judge(
+        pages, rules={"stone.com/de/": "block", "notes.com/ed/": "allow"}).collect()}
+    assert all(got[2000 + i] == got[3000 + i] for i in range(200))
+
+
 def test_pipeline_runs_through_all_stages(spark, small):
     import corpus_pipeline
 
