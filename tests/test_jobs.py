@@ -325,6 +325,15 @@ def test_keyed_processor_chunked_scan_equals_whole_key_replay(spark):
     assert _sorted(chunked.select(*as_text), "offset", "recent") == _sorted(replayed.select(*as_text), "offset", "recent")
 
 
+def test_offset_range_job_reads_every_partition_through_its_range(spark, small, monkeypatch):
+    seen, read = [], orders.offset_range
+    monkeypatch.setattr(orders, "offset_range", lambda feed, ranges: seen.append(ranges) or read(feed, ranges))
+    feed = spark.read.parquet(f"{small}/order_feed.parquet")
+    got = orders.order_feed_offset_range(spark, small)
+    assert seen == [{r[0]: ("earliest", "latest") for r in feed.select("partition").distinct().collect()}]
+    assert _sorted(got, "partition", "offset") == _sorted(feed, "partition", "offset")
+
+
 def test_offset_ranges_resolve_earliest_and_latest(spark, small):
     feed = spark.read.parquet(f"{small}/order_feed.parquet")
     got = orders.offset_range(feed, {0: ("earliest", 5), 3: (2, "latest")})
