@@ -205,11 +205,15 @@ def one_of_each(docs: DataFrame, doc: str = "doc_id", text: str = "text", width:
                 max_bits: int = 2) -> DataFrame:
     """The documents without near-duplicates: the one with the smallest id of each group stays.
 
-    Rows that share that id count as one document; one of them stays.
+    Rows are told apart by id and text together, so ids may repeat or be null; a row
+    without an id stays only if its whole group has none.
     """
-    found = near_duplicates(docs, doc, text, width, max_bits).where(F.col("doc") == F.col("component"))
-    return docs.join(found.select(F.col("doc").alias(doc)).distinct(), doc, "left_semi") \
-        .dropDuplicates([doc]).select(docs.columns)
+    key = F.xxhash64(F.col(doc).isNull(), F.col(doc), F.col(text).isNull(), F.col(text))
+    rows = docs.select(F.struct(F.col(doc).isNull().alias("unnamed"), F.col(doc).alias("id"), key.alias("key")).alias("doc"),
+                       F.col(text).alias("text"))
+    found = near_duplicates(rows, "doc", "text", width, max_bits) \
+        .where(F.col("doc").eqNullSafe(F.col("component"))).select(F.col("doc.key").alias("_key")).distinct()
+    return docs.withColumn("_key", key).join(found, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,6 +75,13 @@ def test_near_duplicate_groups_match_brute_force(docs):
     assert {r["doc_id"] for r in simhash.one_of_each(docs).collect()} == set(low.values())
 
 
+def test_null_and_repeated_ids_lose_no_text(spark):
+    one, two, three = ("the quick brown fox jumps over it", "a wholly different text about ships at sea", "numbers add up in the end")
+    rows = [(None, one), (None, two), (1, three), (1, "yet another text under the same id"), (2, three), (None, three), (None, one)]
+    got = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(rows[:4], key=str)
+
+
 def test_crowded_fingerprints_lose_no_link(spark):
     """A chain of neighbours within one crowd of thousands, and odd and even distances."""
     rng = np.random.default_rng(1)
