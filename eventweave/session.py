@@ -84,10 +84,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def subfolders(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[str]:
-    """Names of the finished tables below ``path``, in any store that Spark reads."""
+    """Names of the finished tables below ``path``, in any store that Spark reads; none if it doesn't exist."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     root = hadoop.Path(path)
     store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(root):
+        return []
     found = [s.getPath() for s in store.listStatus(root) if s.isDirectory()]
     return [p.getName() for p in found if store.exists(hadoop.Path(p, marker))]
 

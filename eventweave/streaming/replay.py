@@ -8,9 +8,12 @@ table is run with the same code as a live stream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from eventweave.sources.tables import read_table
 
-def parquet_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None,
+
+def parquet_stream(spark: SparkSession, path: str, schema: str | StructType, max_files_per_trigger: int | None = None,
                    glob: str | None = None) -> DataFrame:
     """A folder of Parquet files as a stream with a declared schema."""
     reader = spark.readStream.schema(schema).format("parquet").option("recursiveFileLookup", "true")
@@ -21,6 +24,12 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, max_files_per_tr
     return reader.load(path)
 
 
+def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` as a stream of its files, with the columns it has now."""
+    return parquet_stream(spark, f"{root.rstrip('/')}/{name}.parquet", read_table(spark, root, name).schema,
+                          max_files_per_trigger)
+
+
 def run_available(df: DataFrame, checkpoint: str, sink, mode: str = "append", name: str | None = None):
     """Run a streaming DataFrame over all available input and wait for it to finish.
 
