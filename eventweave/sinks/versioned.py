@@ -50,12 +50,13 @@ class VersionedTable:
             span *= MERGED
             self._latest(parts).write.mode("overwrite").parquet(self._piece(start, end))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that batch ``before`` has found."""
         longest: dict[int, int] = {}
         for name in subfolders(self.spark, self.path):
             start, end = map(int, name.split("-"))
-            longest[start] = max(end, longest.get(start, 0))
+            if before is None or end <= before:
+                longest[start] = max(end, longest.get(start, 0))
         pieces, at = [], 0
         while at in longest:
             pieces.append(self._piece(at, longest[at]))

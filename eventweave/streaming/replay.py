@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from eventweave.session import subfolders
 from eventweave.sources.tables import read_table
 
 
@@ -47,3 +48,9 @@ def run_available(df: DataFrame, checkpoint: str, sink, mode: str = "append", na
     query = writer.start()
     query.awaitTermination()
     return query
+
+
+def batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What all micro-batches have written below ``path``, one folder each."""
+    done = [f"{path}/{name}" for name in subfolders(spark, path)]
+    return spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema)

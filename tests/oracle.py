@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "user_behavior", "ad_click_log", "login_log", "order_log", "receipt_log", "access_log",
     "app_log", "order_feed", "sensor_readings", "marketing_log", "province", "category", "documents",
+    "sensor_feed", "access_feed", "control_log",
 ]
 
 
