@@ -7,6 +7,8 @@ Both are dirty (truncated lines, arrays, trailing text, missing times).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,11 +116,12 @@ FROM v
 ACCESS_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
 
 
-def parse_access(df: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame]:
+def parse_access(df: DataFrame, col: str = "line", keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """(requests, quarantined): typed request rows, and bad lines with a reason.
 
     Fields are split on single spaces; a valid line has at least 7 fields, a
-    time in field 3 and non-empty method and URL (fields 5 and 6).
+    time in field 3 and non-empty method and URL (fields 5 and 6). Columns in
+    ``keep`` are carried along.
     """
     f = F.split(F.col(col), " ")
     t = F.try_to_timestamp(F.get(f, 3), F.lit(ACCESS_TIME_FORMAT))
@@ -126,11 +129,11 @@ def parse_access(df: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame
               .when(t.isNull(), F.lit("bad time"))
               .when(F.get(f, 5) == "", F.lit("empty method"))
               .when(F.get(f, 6) == "", F.lit("empty url")))
-    staged = df.select(col, f.alias("_f"), t.alias("_t"), reason.alias("reason"))
+    staged = df.select(col, *keep, f.alias("_f"), t.alias("_t"), reason.alias("reason"))
     good = staged.where(F.col("reason").isNull()).select(
         F.get("_f", 0).alias("ip"), F.get("_f", 1).alias("user_id"), F.col("_t").alias("event_time"),
-        F.get("_f", 5).alias("method"), F.get("_f", 6).alias("url"))
-    bad = staged.where(F.col("reason").isNotNull()).select(col, "reason")
+        F.get("_f", 5).alias("method"), F.get("_f", 6).alias("url"), *keep)
+    bad = staged.where(F.col("reason").isNotNull()).select(col, *keep, "reason")
     return good, bad
 
 

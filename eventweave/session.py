@@ -17,6 +17,9 @@ _SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A union of two tables that are partitioned alike need not stay so once adaptive execution has
+    # merged partitions on one side only; rows of one key would then end up in two tasks.
+    "spark.sql.unionOutputPartitioning": "false",
     # JSON with repeated keys is valid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
