@@ -23,32 +23,37 @@ MERGED = 8
 class VersionedTable:
     """Rows by ``keys`` in the folder ``path``; :meth:`put` is a ``foreachBatch`` function.
 
-    ``columns`` declares the other columns.
+    ``columns`` declares the other columns. With ``folder``, one of the keys, every piece
+    has a folder for each of its values, so that a filter on it reads no others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: dict[str, str], columns: str):
+    def __init__(self, spark: SparkSession, path: str, keys: dict[str, str], columns: str, folder: str | None = None):
         self.spark, self.path, self.keys = spark, path, list(keys)
+        self.folders = [folder] if folder else []
         self.schema = ", ".join([*(f"{k} {t}" for k, t in keys.items()), columns])
 
     def _piece(self, start: int, end: int) -> str:
         return f"{self.path}/{start}-{end}"
 
     def _latest(self, pieces: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.parquet(*pieces)
+        rows = self.spark.read.schema(f"{self.schema}, {VERSION} int").parquet(*pieces)
         if len(pieces) == 1:
             return rows
         newest = F.max(VERSION).over(Window.partitionBy(*self.keys))
         return rows.withColumn("_newest", newest).where(F.col(VERSION) == F.col("_newest")).drop("_newest")
 
+    def _write(self, rows: DataFrame, start: int, end: int) -> None:
+        rows.write.mode("overwrite").partitionBy(*self.folders).parquet(self._piece(start, end))
+
     def put(self, rows: DataFrame, batch: int) -> None:
         """Replace the rows of every key in ``rows``; batches are numbered from zero without gaps."""
         end, span = batch + 1, 1
-        rows.withColumn(VERSION, F.lit(batch)).write.mode("overwrite").parquet(self._piece(batch, end))
+        self._write(rows.withColumn(VERSION, F.lit(batch)), batch, end)
         while end % (span * MERGED) == 0:
             start = end - span * MERGED
             parts = [self._piece(s, s + span) for s in range(start, end, span)]
             span *= MERGED
-            self._latest(parts).write.mode("overwrite").parquet(self._piece(start, end))
+            self._write(self._latest(parts), start, end)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` has found."""

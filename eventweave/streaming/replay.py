@@ -50,7 +50,8 @@ def run_available(df: DataFrame, checkpoint: str, sink, mode: str = "append", na
     return query
 
 
-def batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """What all micro-batches have written below ``path``, one folder each."""
-    done = [f"{path}/{name}" for name in subfolders(spark, path)]
+def batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """What all micro-batches, or those up to one, have written below ``path``, one folder each."""
+    done = [f"{path}/{name}" for name in subfolders(spark, path)
+            if before is None or int(name.split("=")[1]) < before]
     return spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema)
