@@ -33,10 +33,11 @@ class VersionedTable:
         self.schema = ", ".join([*(f"{k} {t}" for k, t in keys.items()), columns])
 
     def _piece(self, start: int, end: int) -> str:
-        return f"{self.path}/{start}-{end}"
+        return f"{self.path}/piece={start}-{end}"
 
     def _latest(self, pieces: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema}, {VERSION} int").parquet(*pieces)
+        rows = self.spark.read.schema(f"{self.schema}, {VERSION} int").option("basePath", self.path) \
+            .parquet(*pieces).drop("piece")
         if len(pieces) == 1:
             return rows
         newest = F.max(VERSION).over(Window.partitionBy(*self.keys))
@@ -59,7 +60,7 @@ class VersionedTable:
         """The current rows, or those that batch ``before`` has found."""
         longest: dict[int, int] = {}
         for name in subfolders(self.spark, self.path):
-            start, end = map(int, name.split("-"))
+            start, end = map(int, name.removeprefix("piece=").split("-"))
             if before is None or end <= before:
                 longest[start] = max(end, longest.get(start, 0))
         pieces, at = [], 0

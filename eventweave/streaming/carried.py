@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweave.operators import carried
-from eventweave.session import cut_lineage
+from eventweave.session import cut_lineage, prepare
 from eventweave.sinks.versioned import VersionedTable
 from eventweave.streaming import replay
 
@@ -23,7 +23,7 @@ class CarriedStream:
 
     def __init__(self, spark: SparkSession, folder: str, key: str, key_type: str, order: Sequence[str],
                  rule: carried.Rule):
-        self.spark, self.folder, self.key, self.order, self.rule = spark, folder, key, list(order), rule
+        self.spark, self.folder, self.key, self.order, self.rule = prepare(spark), folder, key, list(order), rule
         self.states = VersionedTable(spark, f"{folder}/states", {key: key_type}, f"{carried.STATE} string")
 
     def step(self, batch: DataFrame, number: int) -> None:

@@ -22,7 +22,7 @@ class ClickGuard:
     """
 
     def __init__(self, spark: SparkSession, folder: str, cap: int = 100, zone: str = "+08:00"):
-        self.spark, self.folder, self.cap, self.zone = spark, folder, cap, zone
+        self.spark, self.folder, self.cap, self.zone = session.prepare(spark), folder, cap, zone
         self.table = VersionedTable(spark, f"{folder}/clicks", KEYS, "province string, city string, ts long, place int",
                                     "day")
 

@@ -53,7 +53,7 @@ class ClockedStream:
     """
 
     def __init__(self, spark: SparkSession, folder: str, windows: Windows):
-        self.spark, self.folder, self.windows = spark, folder, windows
+        self.spark, self.folder, self.windows = session.prepare(spark), folder, windows
 
     def _kept(self, before: int | None = None) -> DataFrame:
         """Rows that the latest batch, or the one before a batch, has kept."""

@@ -40,7 +40,7 @@ class Reconciliation:
     output = "status string, order_id long, pay_ts long, pay_channel string, receipt_ts long"
 
     def __init__(self, spark: SparkSession, folder: str, earliest: int = -5, latest: int = 10):
-        self.spark, self.folder, self.earliest, self.latest = spark, folder, earliest, latest
+        self.spark, self.folder, self.earliest, self.latest = session.prepare(spark), folder, earliest, latest
         self.table = VersionedTable(spark, f"{folder}/reconciled", KEYS, f"{self.output}, final_ts long")
 
     def rows(self, touched: DataFrame) -> DataFrame:

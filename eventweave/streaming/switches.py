@@ -40,7 +40,8 @@ class SwitchLabels:
     columns = "id string, ts long, vc int, timestamp timestamp, label string"
 
     def __init__(self, spark: SparkSession, folder: str, labels: dict[str, str] | None = None, default: str = "other"):
-        self.spark, self.folder, self.labels, self.default = spark, folder, labels or LABELS, default
+        self.spark, self.folder, self.default = session.prepare(spark), folder, default
+        self.labels = labels or LABELS
         self.table = VersionedTable(spark, f"{folder}/labelled", {"offset": "long"}, self.columns)
 
     def _seen(self, kind: str, schema: str, batch: int) -> DataFrame:

@@ -95,7 +95,7 @@ def update(feed: DataFrame, folder: str, max_files_per_trigger: int | None = Non
     ``folder`` keeps the topics, the table and both checkpoints; a later call, or one after
     a stop, goes on from there.
     """
-    spark = feed.sparkSession
+    spark = session.prepare(feed.sparkSession)
     route_facts(feed, f"{folder}/topics", f"{folder}/routed").awaitTermination()
     table = VersionedTable(spark, f"{folder}/wide", KEYS, WIDE)
     build_table(spark, f"{folder}/topics", table, f"{folder}/built", max_files_per_trigger).awaitTermination()

@@ -1,23 +1,54 @@
 """Streams over whole tables give the same result however their input is cut, also after a stop."""
 
+import datetime as dt
+import os
+
 import pytest
+from oracle import duckdb_rows
+from pyspark import TaskContext
 from pyspark.sql import functions as F
+from replays import url_revisions, window_firings
 
-from eventweave.plans import orders
+from eventweave import session
+from eventweave.operators import carried
+from eventweave.plans import episodes, orders
 from eventweave.sinks.versioned import VersionedTable
-from eventweave.streaming import replay, wide_orders
+from eventweave.streaming import click_guard, clocked, live_sensors, reconciling, replay, switches, wide_orders
 
 
 def rows(df):
     return sorted(map(repr, df.collect()))
 
 
+def plain(value):
+    """A value as Python's own types compare it."""
+    if isinstance(value, dt.datetime):
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat()
+    return tuple(value) if isinstance(value, list) else value
+
+
+def table(df):
+    return sorted((tuple(map(plain, r)) for r in df.collect()), key=repr)
+
+
+def by_sql(folder, sql):
+    return sorted((tuple(map(plain, r)) for r in duckdb_rows(folder, sql)[1]), key=repr)
+
+
 class Feed:
-    """A table dealt at random into files that a stream finds one after the other."""
+    """A table dealt into files that a stream finds one after the other.
 
-    def __init__(self, table, folder, seed, parts=4):
+    Rows are dealt at random, or by their time of arrival if ``cuts`` are given.
+    """
+
+    def __init__(self, table, folder, seed=0, parts=4, cuts=()):
         self.folder, self.schema = folder, table.schema
-        self.parts = table.randomSplit([1.0] * parts, seed=seed)
+        if cuts:
+            times = [r[0] for r in table.select("timestamp").orderBy("timestamp").collect()]
+            edges = [times[0], *(times[int(len(times) * c)] for c in cuts), dt.datetime(2100, 1, 1)]
+            self.parts = [table.where((F.col("timestamp") >= a) & (F.col("timestamp") < b)) for a, b in zip(edges, edges[1:])]
+        else:
+            self.parts = table.randomSplit([1.0] * parts, seed=seed)
 
     def arrive(self, some):
         for part in self.parts[some]:
@@ -55,3 +86,126 @@ def test_versioned_table_keeps_the_latest_rows_of_each_key(spark, scratch):
         table.put(spark.createDataFrame(new, "k long, v string"), batch)
     assert sorted(map(tuple, table.read().collect())) == [(0, "first"), (1, "16a"), (1, "16b")]
     assert table.read().select(F.input_file_name().alias("f")).distinct().count() <= 4
+
+
+# ------------------------------------------------------------ streams in order of arrival
+
+@pytest.fixture(scope="module")
+def odd(data_dir):
+    return f"{data_dir}/odd"
+
+
+@pytest.mark.parametrize("cuts", [(0.5,), (0.1, 0.11, 0.9)])
+def test_live_metrics_go_on_after_a_stop(spark, odd, scratch, cuts):
+    feed = Feed(spark.read.parquet(f"{odd}/sensor_feed.parquet"), f"{scratch}/feed", cuts=cuts)
+    feed.arrive(slice(0, 1))
+    live_sensors.live_metrics(spark, f"{scratch}/out").update(feed.stream(spark))
+    feed.arrive(slice(1, None))
+    got = live_sensors.live_metrics(spark, f"{scratch}/out").update(feed.stream(spark))
+    assert table(got) == by_sql(odd, live_sensors.SENSOR_LIVE_METRICS_SQL)
+
+
+@pytest.mark.parametrize("cuts", [(0.5,), (0.3, 0.301, 0.7)])
+def test_window_firings_do_not_depend_on_batches(spark, odd, scratch, cuts):
+    readings = spark.read.parquet(f"{odd}/sensor_feed.parquet")
+    feed = Feed(readings, f"{scratch}/feed", cuts=cuts)
+    feed.arrive(slice(None))
+    stream = clocked.ClockedStream(spark, f"{scratch}/out", clocked.SensorWindows())
+    stream.update(feed.stream(spark))
+    arrived = readings.orderBy("timestamp", "offset").collect()
+    want = sorted((tuple(map(plain, r)) for r in window_firings(arrived)), key=repr)
+    # The replay already gives times in UTC, without a zone.
+    want = sorted(((r[0], r[1], *r[2:]) for r in want), key=repr)
+    assert table(stream.finish()) == want
+    newest, late = None, set()
+    for r in arrived:
+        if newest is not None and newest >= r.ts - r.ts % 5 + 10:
+            late.add(r.offset)
+        newest = r.ts if newest is None else max(newest, r.ts)
+    assert {r.offset for r in stream.too_late().collect()} == late
+
+
+@pytest.mark.parametrize("cuts", [(0.5,), (0.2, 0.201, 0.6)])
+def test_url_revisions_do_not_depend_on_batches(spark, small, scratch, cuts):
+    lines = spark.read.parquet(f"{small}/access_feed.parquet")
+    feed = Feed(lines, f"{scratch}/feed", cuts=cuts)
+    feed.arrive(slice(None))
+    stream = clocked.ClockedStream(spark, f"{scratch}/out", clocked.TopUrls())
+    stream.update(clocked.requests(feed.stream(spark)))
+    arrived = clocked.requests(lines).orderBy("timestamp", "partition", "offset").collect()
+    assert table(stream.finish()) == sorted((tuple(map(plain, r)) for r in url_revisions([(r.url, r.ts) for r in arrived])),
+                                            key=repr)
+
+
+# ------------------------------------------------------------ streams read in any order
+
+@pytest.mark.parametrize("first", ["readings", "switches", "mixed"])
+def test_labels_do_not_depend_on_which_stream_is_read_first(spark, odd, scratch, first):
+    readings = Feed(spark.read.parquet(f"{odd}/sensor_feed.parquet"), f"{scratch}/r", seed=3, parts=2)
+    changes = Feed(spark.read.parquet(f"{odd}/control_log.parquet"), f"{scratch}/c", seed=4, parts=2)
+    os.makedirs(readings.folder), os.makedirs(changes.folder)
+    now = {"readings": (slice(None), slice(0)), "switches": (slice(0), slice(None)), "mixed": (slice(1), slice(1))}[first]
+    later = {"readings": (slice(0), slice(None)), "switches": (slice(None), slice(0)), "mixed": (slice(1, 2), slice(1, 2))}[first]
+    for some, others in (now, later):
+        readings.arrive(some)
+        changes.arrive(others)
+        got = switches.SwitchLabels(spark, f"{scratch}/out").update(readings.stream(spark), changes.stream(spark))
+    assert table(got) == by_sql(odd, switches.SENSOR_CONTROL_LABELS_STREAM_SQL)
+
+
+def test_reconciliation_counts_late_rows_and_holds_open_ones(spark, odd, scratch):
+    pays = Feed(spark.read.parquet(f"{odd}/order_log.parquet"), f"{scratch}/p", seed=5, parts=2)
+    notes = Feed(spark.read.parquet(f"{odd}/receipt_log.parquet"), f"{scratch}/r", seed=6, parts=2)
+    for part in (slice(0, 1), slice(1, 2)):
+        pays.arrive(part)
+        notes.arrive(part)
+        books = reconciling.Reconciliation(spark, f"{scratch}/out")
+        books.update(pays.stream(spark), notes.stream(spark))
+    want = by_sql(odd, reconciling.PAYMENTS_RECONCILE_STREAM_SQL)
+    assert table(books.read()) == want
+    assert {r[1] for r in table(books.read(0))} == {"matched"}
+    assert [df.count() for df in books.side_outputs()] == [
+        sum(r[1] == kind for r in want) for kind in ("pay_without_receipt", "receipt_without_pay")]
+
+
+def test_guard_ranks_clicks_that_arrive_late(spark, odd, scratch):
+    feed = Feed(spark.read.parquet(f"{odd}/ad_click_log.parquet"), f"{scratch}/feed", seed=7)
+    for part in (slice(0, 2), slice(2, 4)):
+        feed.arrive(part)
+        got = click_guard.ClickGuard(spark, f"{scratch}/out").update(feed.stream(spark))
+    assert {r.kind for r in got.select("kind").distinct().collect()} == {"pass", "alert"}
+    assert table(got.withColumn("day", F.col("day").cast("string"))) == sorted(
+        ((*r[:6], str(r[6])) for r in by_sql(odd, click_guard.AD_CLICK_GUARD_STREAM_SQL)), key=repr)
+
+
+# ------------------------------------------------------------ rules with mergeable states
+
+def test_a_hot_key_spreads_over_many_tasks(spark, odd):
+    session.prepare(spark)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    class Where(episodes.HighWater):
+        """Tells which task has seen a sensor's rows."""
+
+        output = "id string, task int"
+
+        def step(self, key, state, rows):
+            super().step(key, state, rows)
+            return [(key, TaskContext.get().partitionId())]
+
+        def finish(self, key, state):
+            return []
+
+    readings = spark.read.parquet(f"{odd}/sensor_readings.parquet").where("vc IS NOT NULL").withColumn("id", F.lit("hot"))
+    tasks = carried.apply(readings, "id", ["ts", "offset"], Where()).where("task IS NOT NULL")
+    assert tasks.select("task").distinct().count() == 8
+    readings.createOrReplaceTempView("hot_readings")
+    got = episodes.high_water_episodes(readings)
+    want = by_sql(odd, episodes.SENSOR_HIGH_WATER_EPISODES_SQL.replace("SELECT *, lead", "SELECT * REPLACE ('hot' AS id), lead")
+                  .replace("PARTITION BY id", "PARTITION BY 1").replace("GROUP BY id, run", "GROUP BY id, run"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert table(got) == want
+
+
+def test_episodes_equal_their_sql(spark, odd):
+    assert table(episodes.sensor_high_water_episodes(spark, odd)) == by_sql(odd, episodes.SENSOR_HIGH_WATER_EPISODES_SQL)
