@@ -12,6 +12,7 @@ from replays import url_revisions, window_firings
 from eventweave import session
 from eventweave.operators import carried
 from eventweave.plans import episodes, orders
+from eventweave.sinks import archive
 from eventweave.sinks.versioned import VersionedTable
 from eventweave.streaming import click_guard, clocked, live_sensors, reconciling, replay, switches, wide_orders
 
@@ -209,3 +210,18 @@ def test_a_hot_key_spreads_over_many_tasks(spark, odd):
 
 def test_episodes_equal_their_sql(spark, odd):
     assert table(episodes.sensor_high_water_episodes(spark, odd)) == by_sql(odd, episodes.SENSOR_HIGH_WATER_EPISODES_SQL)
+
+
+# ------------------------------------------------------------ archives
+
+def test_archives_give_back_every_text_after_a_stop(spark, scratch):
+    # Made-up texts that are hard to keep in files.
+    texts = [None, "", " ", " a\t", '"', '""', "a,b", "\\", "\\N", "\\n", "\\\n", "\n\\", "\r\n", "\\\\n", "'", " é😀", "a\\",
+             "\x00", "#x", "null", '\\"', "﻿", "\x0b\x85", '",\n"']
+    table = spark.createDataFrame([(i, a, b) for i, a in enumerate(texts) for b in texts] * 2, "n long, a string, b string")
+    feed = Feed(table, f"{scratch}/feed", seed=8, parts=2)
+    for part in (slice(0, 1), slice(1, 2)):
+        feed.arrive(part)
+        got = archive.archive(feed.stream(spark), f"{scratch}/out")
+    for fmt in ("json", "csv"):
+        assert rows(got.where(F.col("format") == fmt).drop("format")) == rows(table)
