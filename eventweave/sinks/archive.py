@@ -2,8 +2,8 @@
 
 JSON keeps every text as it is and leaves null fields out. CSV has neither nulls nor
 a way to keep a line break within a line, so texts are escaped: a backslash doubles, a line
-break becomes ``\\n`` or ``\\r``, character zero ``\\0``, and null is ``\\N``. As each row stays one line, large
-files can still be split between tasks.
+break becomes ``\\n`` or ``\\r``, character zero ``\\0``, and null is ``\\N``. As each row
+stays one line, large files can still be split between tasks.
 """
 
 from __future__ import annotations
