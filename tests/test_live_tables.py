@@ -14,7 +14,7 @@ from eventweave.operators import carried
 from eventweave.plans import episodes, orders
 from eventweave.sinks import archive
 from eventweave.sinks.versioned import VersionedTable
-from eventweave.streaming import click_guard, clocked, live_sensors, reconciling, replay, switches, wide_orders
+from eventweave.streaming import click_guard, clocked, live_sensors, reconciling, replay, risk_alerts, switches, wide_orders
 
 
 def rows(df):
@@ -39,15 +39,16 @@ def by_sql(folder, sql):
 class Feed:
     """A table dealt into files that a stream finds one after the other.
 
-    Rows are dealt at random, or by their time of arrival if ``cuts`` are given.
+    Rows are dealt at random, or in order of arrival if ``cuts`` are given.
     """
 
-    def __init__(self, table, folder, seed=0, parts=4, cuts=()):
+    def __init__(self, table, folder, seed=0, parts=4, cuts=(), by="timestamp"):
         self.folder, self.schema = folder, table.schema
         if cuts:
-            times = [r[0] for r in table.select("timestamp").orderBy("timestamp").collect()]
-            edges = [times[0], *(times[int(len(times) * c)] for c in cuts), dt.datetime(2100, 1, 1)]
-            self.parts = [table.where((F.col("timestamp") >= a) & (F.col("timestamp") < b)) for a, b in zip(edges, edges[1:])]
+            places = [r[0] for r in table.select(by).orderBy(by).collect()]
+            edges = [places[int(len(places) * c)] for c in cuts]
+            self.parts = [table.where((F.col(by) >= a if a else F.lit(True)) & (F.col(by) < b if b else F.lit(True)))
+                          for a, b in zip([None, *edges], [*edges, None])]
         else:
             self.parts = table.randomSplit([1.0] * parts, seed=seed)
 
@@ -179,6 +180,19 @@ def test_guard_ranks_clicks_that_arrive_late(spark, odd, scratch):
         ((*r[:6], str(r[6])) for r in by_sql(odd, click_guard.AD_CLICK_GUARD_STREAM_SQL)), key=repr)
 
 
+def test_risk_desk_keeps_every_alert_after_a_stop(spark, odd, scratch):
+    clicks, events = (Feed(spark.read.parquet(f"{odd}/{name}.parquet"), f"{scratch}/{name}", seed=9, parts=2)
+                      for name in ("ad_click_log", "order_log"))
+    attempts = Feed(spark.read.parquet(f"{odd}/login_log.parquet"), f"{scratch}/login_log", cuts=(0.6,), by="offset")
+    for part in (slice(0, 1), slice(1, 2)):
+        for feed in (clicks, attempts, events):
+            feed.arrive(part)
+        desk = risk_alerts.RiskDesk(spark, f"{scratch}/out")
+        got = desk.update(*(feed.stream(spark) for feed in (clicks, attempts, events)))
+    assert table(got) == by_sql(odd, risk_alerts.RISK_ALERTS_STREAM_SQL)
+    assert desk.unpaid.read(0).count() == 0
+
+
 # ------------------------------------------------------------ rules with mergeable states
 
 def test_a_hot_key_spreads_over_many_tasks(spark, odd):
