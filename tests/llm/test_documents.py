@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -277,3 +278,22 @@ def test_empty_tables(spark):
     for out in (quality_rules.clean(docs), simhash.one_of_each(docs), line_dedup.unique_lines(docs), mixing.mixed(docs),
                 exact_dedup.duplicate_groups(docs), bpe.round_trip(docs, path), quality_model.scored(renamed, model)):
         assert out.isEmpty()
+
+
+@pytest.mark.parametrize("size", [1, 7, 50, 1000])
+def test_lines_with_a_common_key_meet_however_rows_are_cut(size):
+    """Few lines give their near pairs, a crowd all its members, also across batches and with repeated rows."""
+    rng = np.random.default_rng(1)
+    rows = [(key, line) for key, n in ((1, 1), (2, 5), (3, line_dedup.MAX_BUCKET), (4, 120), (5, 2)) for line in range(n)]
+    rows = sorted(rows + [rows[i] for i in rng.integers(0, len(rows), 40)])
+    table = pd.DataFrame(rows, columns=["key", "line"]).assign(size=np.int32(10), low=3, high=4)
+    got = pd.concat(line_dedup._meetings(table[i:i + size] for i in range(0, len(table), size)))
+    pairs = {(a, b) for a, b, key in zip(got["a"], got["line"], got["key"]) if pd.isna(key)}
+    assert pairs == {(a, b) for b in range(line_dedup.MAX_BUCKET) for a in range(b)}
+    crowd = got[got["key"].notna()]
+    assert set(crowd["key"]) == {4} and set(crowd["line"]) == set(range(120))
+
+
+def test_texts_without_words_have_no_lines():
+    levels = np.zeros(line_dedup.SLOTS, np.uint8)
+    assert [len(x) for x in line_dedup._distinct_lines(["", "\n \n"], levels)] == [0] * 5
