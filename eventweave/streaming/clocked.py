@@ -190,7 +190,8 @@ class TopUrls:
         story = listed.select("end", "url", "hits", due.alias("fresh")).unionByName(
             events.join(revised.where("revised"), "end", "left_semi"), allowMissingColumns=True)
         told = [F.col("end"), F.col("hits").isNull(), *map(F.col, self.order)]
-        return story.repartition("end").sortWithinPartitions(*told).mapInPandas(self._revisions(), self.output.replace("window_end timestamp", "window_end long")) \
+        seconds = self.output.replace("window_end timestamp", "window_end long")
+        return story.repartition("end").sortWithinPartitions(*told).mapInPandas(self._revisions(), seconds) \
             .withColumn("window_end", F.timestamp_seconds("window_end"))
 
     def _revisions(self):

@@ -64,9 +64,9 @@ class SwitchLabels:
             fresh = fresh.where(F.col("timestamp") < first[False]).unionByName(again)
         switches = self._seen("switches", switch, number)
         # Switches before the one in force at the first of these readings have no say.
-        start = switches.where(F.col("timestamp") <= min(first.values())).agg(F.max("timestamp")).first()[0] if first else None
-        if start is not None:
-            switches = switches.where(F.col("timestamp") >= start)
+        if first:
+            start = switches.where(F.col("timestamp") <= min(first.values())).agg(F.max("timestamp")).first()[0]
+            switches = switches.where(F.col("timestamp") >= start) if start is not None else switches
         self.table.put(label(fresh, switches, self.labels, self.default), number)
 
     def update(self, readings: DataFrame, switches: DataFrame) -> DataFrame:

@@ -116,8 +116,6 @@ def test_window_firings_do_not_depend_on_batches(spark, odd, scratch, cuts):
     stream.update(feed.stream(spark))
     arrived = readings.orderBy("timestamp", "offset").collect()
     want = sorted((tuple(map(plain, r)) for r in window_firings(arrived)), key=repr)
-    # The replay already gives times in UTC, without a zone.
-    want = sorted(((r[0], r[1], *r[2:]) for r in want), key=repr)
     assert table(stream.finish()) == want
     newest, late = None, set()
     for r in arrived:
@@ -214,10 +212,9 @@ def test_a_hot_key_spreads_over_many_tasks(spark, odd):
     readings = spark.read.parquet(f"{odd}/sensor_readings.parquet").where("vc IS NOT NULL").withColumn("id", F.lit("hot"))
     tasks = carried.apply(readings, "id", ["ts", "offset"], Where()).where("task IS NOT NULL")
     assert tasks.select("task").distinct().count() == 8
-    readings.createOrReplaceTempView("hot_readings")
     got = episodes.high_water_episodes(readings)
     want = by_sql(odd, episodes.SENSOR_HIGH_WATER_EPISODES_SQL.replace("SELECT *, lead", "SELECT * REPLACE ('hot' AS id), lead")
-                  .replace("PARTITION BY id", "PARTITION BY 1").replace("GROUP BY id, run", "GROUP BY id, run"))
+                  .replace("PARTITION BY id", "PARTITION BY 1"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert table(got) == want
 
