@@ -22,7 +22,7 @@ BOILERPLATE = (r"(?i)\b(?:all rights reserved|accept (?:all )?cookies|cookie (?:
                r"|terms of (?:use|service)|enable javascript|sign (?:in|up)|log ?in|subscribe (?:now|to our)"
                r"|click here|read more|share (?:this|on)|skip to (?:main )?content|powered by|back to top"
                r"|lorem ipsum)\b")
-BLANK = r"^[\x20\x09-\x0D]*$"
+BLANK = r"^[\x20\x09-\x0D]*\z"  # to the very end: "$" also matches before a last line separator
 WINDOW = 8
 
 

@@ -53,6 +53,14 @@ def test_quality_measures_match_a_replay(docs):
         assert not (r["base_failed"] and r["kept"])
 
 
+def test_lines_of_unusual_separators_hold_a_word(spark):
+    # Made-up lines: the next-line character and the Unicode separators are no white space here.
+    rows = [(1, "\x85\n\x85"), (2, "a\n\u2028\n \u2028"), (3, "\u2029\n\u2029\n\u2029"), (4, " \n \n\t")]
+    got = spark.createDataFrame(rows, "id int, text string") \
+        .select("id", quality_rules.report(F.col("text")).alias("r")).select("id", "r.n_dup_lines").collect()
+    assert {r["id"]: r["n_dup_lines"] for r in got} == {1: 1, 2: 0, 3: 2, 4: 0}
+
+
 def test_cleaning_drops_menu_lines_and_keeps_prose(spark):
     prose = ("The committee met on Tuesday and agreed on a plan for the new library, which opens next spring. "
              "Readers will find twice as many desks there, and a garden where they may talk as loudly as they like.")
