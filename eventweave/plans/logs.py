@@ -48,11 +48,10 @@ def land_by_day(df: DataFrame, col: str = "line", tz: str = LOCAL_TZ) -> tuple[D
     """(landed, rejected) app log lines; landed rows carry ``dt``, the local day of ``ts``.
 
     ``dt`` comes from the event's own ``ts`` (epoch millis, a number or
-    numeric text), never from arrival. Lines that are not JSON objects or
+    a string of digits), never from arrival. Lines that are not JSON objects or
     have no usable ``ts`` are rejected.
     """
-    ts_text = jsonx.json_field_text(col, "$.ts")
-    millis = jsonx.epoch_millis(ts_text)
+    millis = jsonx.field_millis(col, "ts")
     ok = jsonx.is_json_object(col) & millis.isNotNull()
     landed = df.where(ok).select(local_day_millis(millis, tz).alias("dt"), col)
     return landed, df.where(~ok)
@@ -74,7 +73,7 @@ FROM v WHERE regexp_full_match(t, '[0-9]+')
 """
 
 APP_LOG_SCHEMA = ("common struct<mid:string,uid:string,ch:string>, "
-                  "page struct<page_id:string>, err string, ts string")
+                  "page struct<page_id:string>, err string")
 
 
 def decode_app_log(df: DataFrame, col: str = "line") -> DataFrame:
@@ -84,13 +83,12 @@ def decode_app_log(df: DataFrame, col: str = "line") -> DataFrame:
     may be a JSON number or a digit string, anything else gives a null time.
     """
     valid = df.where(jsonx.is_json_object(col))
-    rec = valid.select(F.from_json(col, APP_LOG_SCHEMA).alias("r"))
-    ts = F.col("r.ts")
+    rec = valid.select(F.from_json(col, APP_LOG_SCHEMA).alias("r"), jsonx.field_millis(col, "ts").alias("millis"))
     return rec.select(
         F.col("r.common.mid").alias("mid"), F.col("r.common.uid").alias("uid"),
         F.col("r.common.ch").alias("channel"), F.col("r.page.page_id").alias("page_id"),
         F.coalesce(F.col("r.err").startswith("{"), F.lit(False)).alias("has_error"),
-        F.timestamp_millis(jsonx.epoch_millis(ts)).alias("event_time"))
+        F.timestamp_millis("millis").alias("event_time"))
 
 
 def app_log_decode(spark: SparkSession, root: str) -> DataFrame:

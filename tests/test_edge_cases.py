@@ -21,16 +21,19 @@ def test_json_objects_followed_by_text_and_with_repeated_keys(spark):
     assert {r[0]: r[1] for r in df.select("line", jsonx.is_json_object("line")).collect()} == cases
 
 
-def test_any_number_that_a_timestamp_holds_is_a_time(spark):
+def test_numbers_and_strings_of_digits_are_times(spark):
     session.prepare(spark)
-    times = {"1795536000000000": "58868", "-1": "1970-01-01", "1.795536e12": "2026-11-25", '"x"': None, "1e30": None}
+    times = {"1795536000000000": "58868", "-1": "1970-01-01", "1.795536e12": "2026-11-25", '"x"': None, "1e30": None,
+             '"1795536000000"': "2026-11-25", '"-5"': None, '"1e12"': None, '"5\\n"': None}
     df = spark.createDataFrame([(f'{{"ts":{t}}}',) for t in times], "line string")
     landed, rejected = logs.land_by_day(df)
     got = {r[0]: r[1] for r in landed.select("line", F.col("dt").cast("string")).collect()}
     for t, day in times.items():
         found = got.get(f'{{"ts":{t}}}')
         assert found is None if day is None else day in found
-    assert rejected.count() == 2
+    assert rejected.count() == 5
+    decoded = logs.decode_app_log(df.where(F.col("line").contains("1795536000000\"") | F.col("line").contains("-5")))
+    assert sorted(str(r.event_time is None) for r in decoded.collect()) == ["False", "True"]
 
 
 def test_deep_category_tree_resolves_and_cycles_raise(spark):
