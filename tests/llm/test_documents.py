@@ -184,6 +184,17 @@ def test_short_lines_are_repeats_when_equal(spark):
         1: rows[0][1], 2: "first\n---", 3: rows[2][1], 4: "last"}
 
 
+def test_copies_of_a_line_are_not_looked_up(spark):
+    """Only different lines meet in a key; a line that repeats its words doesn't meet itself."""
+    line = "one two three four five six seven eight nine ten " * 2
+    other = line.replace("seven", "eleven", 1)
+    for texts, meet in (([line] * 6, False), ([line, other] * 3, True)):
+        docs = spark.createDataFrame([(k, x) for k, x in enumerate(texts)], "row long, text string").repartition(3)
+        places = spark.createDataFrame([(texts.index(x), 0) for x in set(texts)], "row long, pos int")
+        slots = line_dedup.meeting_slots(docs, np.zeros(line_dedup.SLOTS, np.uint8), line_dedup.marked(places, 6), 6)
+        assert slots.any() == meet
+
+
 @pytest.mark.parametrize("bases, copies", [(60, 4), (3, 70)])
 def test_similar_lines_match_brute_force(spark, bases, copies):
     """Lines of 4 to 40 words with as many edits as allowed or one more, few or many of a kind."""
