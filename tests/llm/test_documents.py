@@ -215,6 +215,26 @@ def test_similar_lines_match_brute_force(spark, bases, copies):
     assert sorted(r["doc_id"] for r in line_dedup.unique_lines(docs).collect()) == sorted(set(low))
 
 
+def test_sketches_tell_long_lines_apart():
+    """Unlike lines of 200 words needn't be compared word by word; one with 40 words changed must be."""
+    rng = random.Random(1)
+    lines = [[f"w{'abcdefghij'[k // 100]}{'abcdefghij'[k // 10 % 10]}{'abcdefghij'[k % 10]}" for k in rng.choices(range(1000), k=200)]
+             for _ in range(30)]
+    lines.append([f"new{w}" if k % 5 == 0 else w for k, w in enumerate(lines[0])])
+    _, _, _, stop, words = line_dedup.split_lines(["\n".join(" ".join(x) for x in lines)])
+    wide = line_dedup._sketches(stop, words, len(line_dedup._WIDE))
+    apart = np.bitwise_count((wide[:, None] ^ wide[None]).view(np.uint64)).sum(axis=2, dtype=int)
+    assert {(a, b) for a, b in np.argwhere(apart <= 2 * 40).tolist() if a < b} == {(0, 30)}
+
+
+def test_similar_lines_meet_in_crowds_of_other_lines(spark):
+    """With four words every run of three is in a crowd, mostly of lines unlike the most frequent one."""
+    rng = random.Random(5)
+    lines = [[rng.choice("abcd") for _ in range(rng.randint(10, 14))] for _ in range(400)]
+    docs = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(lines)], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in line_dedup.unique_lines(docs).collect()) == sorted(set(_first_of_groups(lines)))
+
+
 def test_personal_data_in_odd_texts(spark):
     # Invented addresses and numbers; the card number is a well-known test number.
     cases = {
