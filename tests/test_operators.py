@@ -100,3 +100,10 @@ def test_pruned_sliding_top_n_equals_full_ranking(spark):
         full = topk.top_n(counts, ["window_end"], [F.col("count").desc(), F.col("item")], 5)
         cols = ["window_end", "rank", "item", "count"]
         assert _rows(pruned, *cols) == _rows(full, *cols)
+
+
+def test_pruned_sliding_top_n_keeps_partitions_small(spark):
+    """Events are counted in as many partitions as the session has; none are merged into larger ones."""
+    df = spark.range(1000).selectExpr("id % 50 AS item", "id AS ts")
+    plan = topk.sliding_top_n(df, "item", "ts", 600, 300, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
