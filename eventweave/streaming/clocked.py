@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweave import session
-from eventweave.operators import scan
+from eventweave.operators import scan, topk
 from eventweave.plans import logs
 from eventweave.streaming import replay
 
@@ -177,15 +177,20 @@ class TopUrls:
             .withColumn("end", F.explode(ends)).select("end", "url", *self.order, "fresh")
         due = (F.col("end") + self.wait > before) & (F.col("end") + self.wait <= now)
         revised = events.groupBy("end").agg(F.max("fresh").alias("revised"))
-        # Requests that share their windows are counted before they are dealt to these.
-        counts = rows.where("prompt <= last").groupBy("url", "prompt", "last").agg(F.count("*").alias("hits")) \
+        # Requests that share their windows are counted before they are dealt to these. A URL's windows are
+        # counted in one place, which sends on its best URLs for each window and those asked for late.
+        asked = events.select("url", F.col("end").alias("prompt"), F.col("end").alias("last")).distinct()
+        spans = rows.where("prompt <= last").groupBy("url", "prompt", "last").agg(F.count("*").alias("hits")) \
+            .withColumn("asked", F.lit(False)) \
+            .unionByName(asked.withColumns({"hits": F.lit(0).cast("long"), "asked": F.lit(True)}))
+        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = spans.repartition(parts, "url") \
             .withColumn("end", F.explode(F.sequence("prompt", "last", F.lit(self.slide)))) \
-            .groupBy("end", "url").agg(F.sum("hits").alias("hits"))
-        ranked = F.row_number().over(Window.partitionBy("end").orderBy(F.desc("hits"), "url"))
-        asked = events.select("end", "url", F.lit(True).alias("asked")).distinct()
-        listed = counts.join(revised, "end", "left").where(due | F.col("revised")) \
-            .join(asked, ["end", "url"], "left").withColumn("place", ranked) \
-            .where((F.col("place") <= self.top) | F.col("asked"))
+            .groupBy("end", "url").agg(F.sum("hits").alias("hits"), F.max("asked").alias("asked")).where("hits > 0") \
+            .withColumn("late_url", F.when(F.col("asked"), F.col("url")))
+        # A URL asked for late has a group of its own and always stays.
+        listed = topk.top_n(counts, ["end", "late_url"], [F.desc("hits"), F.col("url")], self.top) \
+            .join(revised, "end", "left").where(due | F.col("revised"))
         # No other URL can enter a window's list: only those asked for late gain hits.
         story = listed.select("end", "url", "hits", due.alias("fresh")).unionByName(
             events.join(revised.where("revised"), "end", "left_semi"), allowMissingColumns=True)

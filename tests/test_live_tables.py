@@ -137,6 +137,15 @@ def test_url_revisions_do_not_depend_on_batches(spark, small, scratch, cuts):
                                             key=repr)
 
 
+def test_only_urls_that_can_be_shown_are_sent_to_their_windows(spark):
+    """Tasks rank the URLs they count; before, all URLs of a window were ranked in one place."""
+    requests = spark.range(100).selectExpr(
+        "concat('/', id % 20) AS url", "id AS ts", "0 AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp",
+        "id - 1 AS clock", "true AS fresh")
+    plan = clocked.TopUrls().results(requests, clocked.START, clocked.END)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+
+
 # ------------------------------------------------------------ streams read in any order
 
 @pytest.mark.parametrize("first", ["readings", "switches", "mixed"])
