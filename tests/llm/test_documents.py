@@ -227,6 +227,26 @@ def test_sketches_tell_long_lines_apart():
     assert {(a, b) for a, b in np.argwhere(apart <= 2 * 40).tolist() if a < b} == {(0, 30)}
 
 
+def test_a_longer_line_leaves_less_room_for_changed_words():
+    """Two added words move two bits, so with two edits in all a third bit can't differ."""
+    rows = pd.DataFrame({"key": [1, 1, 2, 2], "line": [1, 2, 3, 4], "size": np.array([10, 8, 10, 8], np.int32),
+                         "low": [0, 0b111, 0, 0b11], "high": 0})
+    got = pd.concat(line_dedup._meetings(iter([rows])))
+    assert list(zip(got["a"], got["line"])) == [(3, 4)]
+
+
+def test_lines_of_many_common_crowds_are_paired_once(spark):
+    """Five lines that share a passage are together in six crowds; one of them is in a crowd of its own before these."""
+    rows = [(key, line, 20) for key in range(1, 7) for line in range(5)] + [(0, 3, 20)]
+    crowds = spark.createDataFrame(rows, "key long, line long, size int").withColumn("band", line_dedup._band("size"))
+    wide = {c: F.lit(0).cast("long") for c in line_dedup._WIDE}
+    rooted = line_dedup.with_earlier(crowds).withColumns({**wide, "root": F.col("line")})
+    got = [tuple(r) for r in line_dedup._near_pairs(rooted.where("line > 0"), rooted).collect()]
+    assert set(got) == {(a, b) for b in range(5) for a in range(b)}
+    # Pairs of two lines that are both looked up come from either side.
+    assert len(got) == 4 + 2 * 6
+
+
 def test_similar_lines_meet_in_crowds_of_other_lines(spark):
     """With four words every run of three is in a crowd, mostly of lines unlike the most frequent one."""
     rng = random.Random(5)
