@@ -356,3 +356,14 @@ def test_lines_with_a_common_key_meet_however_rows_are_cut(size):
 def test_texts_without_words_have_no_lines():
     levels = np.zeros(line_dedup.SLOTS, np.uint8)
     assert [len(x) for x in line_dedup._distinct_lines(["", "\n \n"], levels)] == [0] * 5
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    """Memory of a Python worker follows the batch size, not the length of texts."""
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"n": [batch["text"].str.len().sum()]})
+
+    docs = session.prepare(spark).range(0, 60, 1, 1).select(F.repeat(F.lit("word "), 100_000).alias("text"))
+    got = [r["n"] for r in docs.mapInPandas(sizes, "n long").collect()]
+    assert sum(got) == 60 * 500_000 and max(got) < 6_000_000
