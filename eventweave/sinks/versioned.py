@@ -44,7 +44,9 @@ class VersionedTable:
         return rows.withColumn("_newest", newest).where(F.col(VERSION) == F.col("_newest")).drop("_newest")
 
     def _write(self, rows: DataFrame, start: int, end: int) -> None:
-        rows.write.mode("overwrite").partitionBy(*self.folders).parquet(self._piece(start, end))
+        # A piece is always replaced whole. In dynamic mode Spark would not mark it as finished, and readers would miss it.
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*self.folders) \
+            .parquet(self._piece(start, end))
 
     def put(self, rows: DataFrame, batch: int) -> None:
         """Replace the rows of every key in ``rows``; batches are numbered from zero without gaps."""

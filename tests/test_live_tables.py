@@ -90,6 +90,17 @@ def test_versioned_table_keeps_the_latest_rows_of_each_key(spark, scratch):
     assert table.read().select(F.input_file_name().alias("f")).distinct().count() <= 4
 
 
+def test_versioned_table_with_folders_does_not_depend_on_the_overwrite_mode(spark, scratch):
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    table = VersionedTable(spark, f"{scratch}/t", {"k": "long", "day": "long"}, "v string", "day")
+    for batch, new in enumerate([[(1, 1, "a"), (2, 2, "b"), (None, 1, None)], [(1, 1, "c")]]):
+        table.put(spark.createDataFrame(new, "k long, day long, v string"), batch)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    assert rows(table.read().select("k", "day", "v")) == rows(
+        spark.createDataFrame([(1, 1, "c"), (2, 2, "b"), (None, 1, None)], "k long, day long, v string"))
+
+
 # ------------------------------------------------------------ streams in order of arrival
 
 @pytest.fixture(scope="module")
