@@ -70,5 +70,6 @@ class VersionedTable:
             pieces.append(self._piece(at, longest[at]))
             at = longest[at]
         if not pieces:
-            return self.spark.createDataFrame([], self.schema)
+            # The limit tells the optimizer that there are no rows, so that joins with them are left out.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self._latest(pieces).drop(VERSION)

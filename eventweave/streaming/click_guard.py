@@ -10,7 +10,8 @@ from eventweave.functions.timecols import local_day
 from eventweave.sinks.versioned import VersionedTable
 from eventweave.streaming import replay
 
-KEYS = {"user_id": "long", "ad_id": "long", "day": "date"}
+# The day comes first, so that rows sorted for ranking are also in the order of the table's folders.
+KEYS = {"day": "date", "user_id": "long", "ad_id": "long"}
 
 
 class ClickGuard:

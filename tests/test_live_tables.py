@@ -101,6 +101,15 @@ def test_versioned_table_with_folders_does_not_depend_on_the_overwrite_mode(spar
         spark.createDataFrame([(1, 1, "c"), (2, 2, "b"), (None, 1, None)], "k long, day long, v string"))
 
 
+def test_joins_with_a_versioned_table_before_its_first_batch_cost_nothing(spark, scratch):
+    known = VersionedTable(spark, f"{scratch}/t", {"k": "long"}, "v string").read()
+    new = spark.range(10).select(F.col("id").alias("k"), F.lit("a").alias("v"))
+    both = known.join(new.select("k").distinct(), "k", "left_semi").unionByName(new)
+    plan = both._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+    assert both.count() == 10
+
+
 # ------------------------------------------------------------ streams in order of arrival
 
 @pytest.fixture(scope="module")
@@ -198,6 +207,18 @@ def test_guard_ranks_clicks_that_arrive_late(spark, odd, scratch):
         ((*r[:6], str(r[6])) for r in by_sql(odd, click_guard.AD_CLICK_GUARD_STREAM_SQL)), key=repr)
 
 
+def test_guard_ranks_clicks_without_a_user_or_place_and_repeated_ones(spark, scratch):
+    clicks = spark.createDataFrame([(None, 1, None, None, 5), (None, 1, None, "b", 5), (7, 1, "a", "b", 9), (7, 1, "a", "b", 9),
+                                    (7, None, "a", None, 1), (7, 1, "a", "b", 90000)],
+                                   "user_id long, ad_id long, province string, city string, ts long")
+    clicks.write.parquet(f"{scratch}/feed")
+    got = click_guard.ClickGuard(spark, f"{scratch}/out", cap=2).update(
+        replay.parquet_stream(spark, f"{scratch}/feed", clicks.schema))
+    assert table(got.select("kind", "user_id", "ad_id", "province", "city", "ts")) == sorted([
+        ("pass", None, 1, None, None, 5), ("alert", None, 1, None, "b", 5), ("pass", 7, 1, "a", "b", 9),
+        ("alert", 7, 1, "a", "b", 9), ("pass", 7, None, "a", None, 1), ("pass", 7, 1, "a", "b", 90000)], key=repr)
+
+
 def test_risk_desk_keeps_every_alert_after_a_stop(spark, odd, scratch):
     clicks, events = (Feed(spark.read.parquet(f"{odd}/{name}.parquet"), f"{scratch}/{name}", seed=9, parts=2)
                       for name in ("ad_click_log", "order_log"))
