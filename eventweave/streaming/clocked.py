hot_urls_top5_revisions: rank windows in the task that counts them

Symptom: the revised URL lists shuffled 119 MB for 7 MB of input.
Evidence: half of it (61 MB) was the five best URLs of every task for every window; counting each URL in each window also took most of the CPU time and 856 MB in one task.
Fix: windows are dealt out by time, so one task counts and ranks all of a window's URLs, and hits are added up where they change, not in every window. If a busy stretch would overload a task, URLs are dealt out as before.
Effect: at 1 GB of input CPU 1078 -> 599 s, shuffle 1.54 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 503 -> 239 MB; at 6 GB of input CPU 2532 -> 1154 s, shuffle 3.94 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 705 -> 495 MB; with hot keys, at 1 GB of input CPU 913 -> 715 s, shuffle 1.54 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 503 -> 239 MB.

@@ -177,19 +177,14 @@ class TopUrls:
             .withColumn("end", F.explode(ends)).select("end", "url", *self.order, "fresh")
         due = (F.col("end") + self.wait > before) & (F.col("end") + self.wait <= now)
         revised = events.groupBy("end").agg(F.max("fresh").alias("revised"))
-        # Requests that share their windows are counted before they are dealt to these. A URL's windows are
-        # counted in one place, which sends on its best URLs for each window and those asked for late.
+        # Requests that share their windows are counted before they are dealt to these.
         asked = events.select("url", F.col("end").alias("prompt"), F.col("end").alias("last")).distinct()
         spans = rows.where("prompt <= last").groupBy("url", "prompt", "last").agg(F.count("*").alias("hits")) \
-            .withColumn("asked", F.lit(False)) \
-            .unionByName(asked.withColumns({"hits": F.lit(0).cast("long"), "asked": F.lit(True)}))
-        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts = spans.repartition(parts, "url") \
-            .withColumn("end", F.explode(F.sequence("prompt", "last", F.lit(self.slide)))) \
-            .groupBy("end", "url").agg(F.sum("hits").alias("hits"), F.max("asked").alias("asked")).where("hits > 0") \
-            .withColumn("late_url", F.when(F.col("asked"), F.col("url")))
+            .withColumn("asked", F.lit(0)) \
+            .unionByName(asked.withColumns({"hits": F.lit(0).cast("long"), "asked": F.lit(1)}))
+        counts = self._counts(spans, self._dealt_by_time(rows)).withColumn("late_url", F.when(F.col("asked") > 0, F.col("url")))
         # A URL asked for late has a group of its own and always stays.
-        listed = topk.top_n(counts, ["end", "late_url"], [F.desc("hits"), F.col("url")], self.top) \
+        listed = topk.top_n(counts, ["block", "end", "late_url"], [F.desc("hits"), F.col("url")], self.top) \
             .join(revised, "end", "left").where(due | F.col("revised"))
         # No other URL can enter a window's list: only those asked for late gain hits.
         story = listed.select("end", "url", "hits", due.alias("fresh")).unionByName(
@@ -199,6 +194,35 @@ class TopUrls:
         return story.repartition("end").sortWithinPartitions(*told).mapInPandas(self._revisions(), seconds) \
             .withColumn("window_end", F.timestamp_seconds("window_end"))
 
+    def _dealt_by_time(self, rows: DataFrame) -> bool:
+        """Whether no stretch of time as long as a window has more than a partition's share of the requests."""
+        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        busiest, total = rows.groupBy(F.floor(F.col("last") / self.size)).count().agg(F.max("count"), F.sum("count")).first()
+        return total is not None and busiest * parts <= total
+
+    def _counts(self, spans: DataFrame, by_time: bool) -> DataFrame:
+        """Hits of each URL in every window from ``prompt`` to ``last``, and whether it was asked for late.
+
+        Window ends are cut into blocks as long as a window, so a request counts in two of them at most. If
+        one task has all of a block, windows can be ranked there. Otherwise each URL is counted in one task.
+        """
+        parts = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        block = F.sequence(F.floor(F.col("prompt") / self.size), F.floor(F.col("last") / self.size))
+        pieces = spans.withColumn("block", F.explode(block))
+        dealt = pieces.repartitionByRange(parts, "block") if by_time else pieces.repartition(parts, "url")
+        # Hits change only where a span starts or has ended; in between they are the same for all windows.
+        start = F.greatest("prompt", F.col("block") * self.size)
+        stop = F.least(F.col("last") + self.slide, (F.col("block") + 1) * self.size)
+        changes = dealt.select("block", "url", F.explode(F.array(
+            F.struct(start.alias("at"), F.col("hits"), F.col("asked")),
+            F.struct(stop.alias("at"), (-F.col("hits")).alias("hits"), (-F.col("asked")).alias("asked")))).alias("c")) \
+            .groupBy("block", "url", "c.at").agg(F.sum("c.hits").alias("more"), F.sum("c.asked").alias("more_asked"))
+        in_time = Window.partitionBy("block", "url").orderBy("at")
+        return changes.select("block", "url", "at", F.sum("more").over(in_time).alias("hits"),
+                              F.sum("more_asked").over(in_time).alias("asked"), F.lead("at").over(in_time).alias("next")) \
+            .where("hits > 0") \
+            .withColumn("end", F.explode(F.sequence("at", F.col("next") - self.slide, F.lit(self.slide)))).drop("at", "next")
+
     def _revisions(self):
         """Tell each window's story: counted URLs first, then its late requests one by one."""
         top, names = self.top, [c.split()[0] for c in self.output.split(", ")]

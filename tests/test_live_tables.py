@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from replays import url_revisions, window_firings
 
 from eventweave import session
-from eventweave.operators import carried
+from eventweave.operators import carried, topk
 from eventweave.plans import episodes, orders
 from eventweave.sinks import archive
 from eventweave.sinks.versioned import VersionedTable
@@ -232,6 +232,25 @@ def test_risk_desk_keeps_every_alert_after_a_stop(spark, odd, scratch):
     assert desk.unpaid.read(0).count() == 0
 
 
+@pytest.mark.parametrize("by_time", [True, False])
+def test_windows_count_every_url_however_requests_are_dealt(spark, by_time):
+    spans = [("/a", 5, 20, 3, 0), ("/a", 10, 20, 1, 0), ("/a", 10, 20, 1, 0), ("/a", 15, 30, 2, 0), ("/a", 20, 20, 0, 1),
+             ("/b", 20, 35, 1, 0), ("/b", 40, 40, 0, 1), (None, 40, 55, 4, 0), ("/c", 40, 40, 0, 1), ("/c", 60, 60, 2, 0)]
+    want = {}
+    for url, prompt, last, hits, asked in spans:
+        for end in range(prompt, last + 1, 5):
+            so_far = want.get((end, url), (0, 0))
+            want[end, url] = so_far[0] + hits, so_far[1] + asked
+    counts = clocked.TopUrls(size=20, top=1)._counts(
+        spark.createDataFrame(spans, "url string, prompt long, last long, hits long, asked int"), by_time)
+    assert table(counts.select("end", "url", "hits", "asked")) == sorted(
+        [(*key, *value) for key, value in want.items() if value[0]], key=repr)
+    if by_time:
+        ranked = topk.top_n(counts, ["block", "end"], [F.desc("hits"), F.col("url")], 1)
+        plan = ranked._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1 and "rangepartitioning(block" in plan
+
+
 # ------------------------------------------------------------ rules with mergeable states
 
 def test_a_hot_key_spreads_over_many_tasks(spark, odd):
