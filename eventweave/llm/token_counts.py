op11_token_counts: find and remember words at less cost

Symptom: counting tokens spends nearly all of its CPU time in Python.
Evidence: on 8,000 documents 4 of 29 s went into splitting texts, and words in common use were merged anew whenever the full memory of words was emptied.
Fix: texts are split by Python's own regular expressions, only words with unknown characters are looked at letter by letter, and words still in use outlast a full memory, which holds no more words than before.
Effect: at 0.6 GB of input CPU 699 -> 885 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 59 -> 75 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7144 -> 4927 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 188 -> 130 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 365 -> 226 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,11 +8,11 @@ What is left when the heap runs empty is the number of tokens.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import pandas as pd
-import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from eventweave.session import prepare
 from eventweave.sources.tables import read_table
 
 BLANK = "▁"  # stands for a blank in the vocabulary, and opens every text
-_WORD = regex.compile(f"{BLANK}+[^{BLANK}]*")
+_WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
 # Words that a task remembers, and the longest such word.
 _REMEMBERED, _LONGEST = 300_000, 100
 
@@ -69,18 +69,33 @@ def merges(word: str, ranks: dict[str, float]) -> int:
 
 
 class WordCounts(dict):
-    """Token counts of words by word, worked out when first asked for."""
+    """Token counts of words by word, worked out when first asked for.
+
+    Once half of the words to remember are in use, they are set aside, and those set aside
+    before are forgotten. A word that is still asked for comes back from there.
+    """
 
     def __init__(self, ranks: dict[str, float]):
         super().__init__()
         self.ranks = ranks
+        self.characters = {piece for piece in ranks if len(piece) == 1}
+        self.aside: dict[str, int] = {}
+
+    def _count(self, word: str) -> int:
+        symbols = len(word)
+        if not self.characters.issuperset(word):
+            # A character that the vocabulary lacks is spelled out in bytes.
+            symbols = sum(1 if c in self.characters else len(c.encode()) for c in word)
+        return symbols - merges(word, self.ranks)
 
     def __missing__(self, word: str) -> int:
-        # A character that the vocabulary lacks is spelled out in bytes.
-        symbols = sum(1 if c in self.ranks else len(c.encode()) for c in word)
-        count = symbols - merges(word, self.ranks)
+        count = self.aside.pop(word, None)
+        if count is None:
+            count = self._count(word)
         if len(word) <= _LONGEST:
-            if len(self) >= _REMEMBERED:
+            if len(self) >= _REMEMBERED // 2:
+                self.aside.clear()
+                self.aside.update(self)
                 self.clear()
             self[word] = count
         return count

@@ -26,6 +26,17 @@ def test_count_equals_the_library(text):
     assert COUNTS.text(text) == len(MODEL.encode(text))
 
 
+def test_words_in_use_are_counted_once_however_many_others_come(monkeypatch):
+    monkeypatch.setattr(token_counts, "_REMEMBERED", 8)
+    merged = []
+    monkeypatch.setattr(token_counts, "merges", lambda word, ranks, count=token_counts.merges: merged.append(word) or count(word, ranks))
+    counts = token_counts.WordCounts(COUNTS.ranks)
+    words = [w for i in range(40) for w in ("the", f"x{i}é", "中")]
+    assert [counts.text(w) for w in words] == [len(MODEL.encode(w)) for w in words]
+    assert merged.count("▁the") == merged.count("▁中") == 1
+    assert len(counts) + len(counts.aside) <= 8
+
+
 def test_documents_keep_every_row_and_count_whole_texts(spark):
     # Made-up texts: null, empty, blanks only, special strings, one word of 200,000 letters.
     texts = [None, "", "   ", "<s>hi</s><unk>", "ab" * 100_000, "a b", "a b"]
